@@ -9,6 +9,7 @@ happens in local development and tests, do we make one ourselves.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
@@ -71,3 +72,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "songbook", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's task functions to Python workers by value.
+
+    Functions run by ``mapInPandas`` or pandas UDFs are pickled by module
+    reference by default, which needs the package installed on every
+    executor.  Registering the module makes its functions travel with the
+    task instead; such functions use only numpy, pandas and the standard
+    library.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

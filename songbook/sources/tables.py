@@ -97,7 +97,6 @@ def default_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
         .where("list_name = 'default'")
         .select("word")
         .distinct()
-        .limit(10000)
         .collect()
     )
     return sorted(r.word for r in rows)
@@ -110,7 +109,6 @@ def vote_genres(spark: SparkSession, data_dir: str) -> list[str]:
         .where("vote_default")
         .select("genre")
         .distinct()
-        .limit(10000)
         .collect()
     )
     return sorted(r.genre for r in rows)
