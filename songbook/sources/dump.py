@@ -40,17 +40,19 @@ FIELD_RE = r'(?:"[^"]*+")++[ \t]*+|(?!")[^,\n]*+'
 # The well-formed prefix of a record: fields up to the first LF outside quotes.
 RECORD_PREFIX_RE = r"\A((?:%s)(?:,(?:%s))*+)(?:\n|\z)" % (FIELD_RE, FIELD_RE)
 LEADING_FIELDS_RE = r"\A((?:(?:%s),)*+)" % FIELD_RE
-CLOSED_QUOTE_RE = r'\A(?:"[^"]*+")++'
+CLOSED_QUOTE_RE = r'\A(?:"[^"]*+")++(?!")'
 
 # CSV as a dump file holds it: a record ends at a line break outside quotes.
-# A quoted field may be followed by junk (a malformed record); junk and
-# unquoted fields take '"' literally.
-_Q_LINE = r'(?:"[^"]*+")++[^,]*+'
+# A quoted field may be followed by junk (a malformed record) that starts
+# with anything but '"'; junk and unquoted fields take '"' literally.  A '"'
+# right after the doubled-quote pairs means the field is still open.
+_JUNK = r'(?:[^,"][^,]*+)?'
+_Q_LINE = r'(?:"[^"]*+")++' + _JUNK
 _U_LINE = r'(?!")[^,]*+'
 # A line that, started outside quotes, ends outside quotes.
 CSV_LINE_FROM_OUT_RE = r"\A(?:%s|%s)(?:,(?:%s|%s))*+\z" % (_Q_LINE, _U_LINE, _Q_LINE, _U_LINE)
 # A line that, started inside a quoted field, ends outside quotes.
-CSV_LINE_FROM_IN_RE = r'\A[^"]*+"(?:"[^"]*+")*+[^,]*+(?:,(?:%s|%s))*+\z' % (_Q_LINE, _U_LINE)
+CSV_LINE_FROM_IN_RE = r'\A[^"]*+"(?:"[^"]*+")*+%s(?:,(?:%s|%s))*+\z' % (_JUNK, _Q_LINE, _U_LINE)
 # A whole, well-formed CSV record (line breaks only inside quotes).
 CSV_FIELD_RE = r'(?:"[^"]*+")++[ \t]*+|(?!")[^,]*+'
 CSV_RECORD_RE = r"\A(?:%s)(?:,(?:%s))*+\z" % (CSV_FIELD_RE, CSV_FIELD_RE)

@@ -499,3 +499,118 @@ def jaccard_pairs(rows, threshold=0.8, min_words=20):
             if j >= threshold:
                 out.append((a, b, j))
     return out
+
+
+# --- dump files ------------------------------------------------------------
+
+
+def merge_lines(lines):
+    """Quote-balance merger over one file's lines in order.
+
+    Returns (record_no, first_line_no, record, open_at_end) tuples.
+    """
+    out, buf, first, inside, n = [], [], None, False, 0
+    for line_no, line in lines:
+        if not buf:
+            first = line_no
+        buf.append(line + "\n")
+        if line.count('"') % 2 == 1:
+            inside = not inside
+        if not inside:
+            n += 1
+            out.append((n, first, "".join(buf).strip(ASCII_WS), False))
+            buf = []
+    if buf:
+        out.append((n + 1, first, "".join(buf).strip(ASCII_WS), True))
+    return out
+
+
+def parse_record(record):
+    """The first CSV record of a text: (fields, fault) with fault None when fine."""
+    i, n, fields = 0, len(record), []
+    if record == "":
+        return None, "empty"
+    while True:
+        if i < n and record[i] == '"':
+            i += 1
+            val = []
+            while True:
+                if i >= n:
+                    return None, "open_quote"
+                if record[i] == '"':
+                    if i + 1 < n and record[i + 1] == '"':
+                        val.append('"')
+                        i += 2
+                        continue
+                    i += 1
+                    break
+                val.append(record[i])
+                i += 1
+            while i < n and record[i] in " \t":
+                i += 1
+            if i < n and record[i] not in ",\n":
+                return None, "text_after_quote"
+            fields.append("".join(val))
+        else:
+            j = i
+            while i < n and record[i] not in ",\n":
+                i += 1
+            fields.append(record[j:i])
+        if i < n and record[i] == ",":
+            i += 1
+            continue
+        return fields, None
+
+
+def parse_csv_text(text):
+    """Multi-line CSV of one whole file: (good field lists, bad (offset, reason))."""
+    i, n = 0, len(text)
+    good, bad = [], []
+    while i < n:
+        start = i
+        fields, malformed = [], False
+        while True:
+            if i < n and text[i] == '"':
+                i += 1
+                val = []
+                closed = False
+                while i < n:
+                    if text[i] == '"':
+                        if i + 1 < n and text[i + 1] == '"':
+                            val.append('"')
+                            i += 2
+                            continue
+                        i += 1
+                        closed = True
+                        break
+                    val.append(text[i])
+                    i += 1
+                if not closed:
+                    bad.append((start, "open_quote"))
+                    return good, bad
+                f = "".join(val)
+                while i < n and text[i] not in ",\r\n":
+                    if text[i] not in " \t":
+                        malformed = True
+                    i += 1
+            else:
+                j = i
+                while i < n and text[i] not in ",\r\n":
+                    i += 1
+                f = text[j:i]
+            fields.append(f)
+            if i < n and text[i] == ",":
+                i += 1
+                continue
+            if i < n and text[i] == "\r" and i + 1 < n and text[i + 1] == "\n":
+                i += 2
+            elif i < n:
+                i += 1
+            break
+        if fields == [""]:
+            continue
+        if malformed:
+            bad.append((start, "text_after_quote"))
+            continue
+        good.append(fields)
+    return good, bad
