@@ -37,15 +37,16 @@ def _prepare(df: DataFrame) -> DataFrame:
 
 def train_and_predict(labelled: DataFrame, to_score: DataFrame, model_kind: str) -> DataFrame:
     """Fit on ``labelled`` (song_id, lyrics, label), predict ``to_score``."""
-    indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="skip")
+    indexer = StringIndexer(inputCol="label", outputCol="label_idx").fit(labelled)
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=FEATURES)
     if model_kind == "logistic":
         stages = [tf, IDF(inputCol="tf", outputCol="vec"),
                   LogisticRegression(featuresCol="vec", labelCol="label_idx", maxIter=100, regParam=0.01)]
     else:
         stages = [tf, NaiveBayes(featuresCol="tf", labelCol="label_idx", modelType="multinomial")]
-    model = Pipeline(stages=[indexer, *stages]).fit(_prepare(labelled))
-    labels = model.stages[0].labels
+    model = Pipeline(stages=stages).fit(indexer.transform(_prepare(labelled)))
+    labels = indexer.labels
+    # Scoring uses only the feature and model stages, so no song is dropped.
     scored = model.transform(_prepare(to_score))
     out = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(scored)
     return out.select("song_id", "predicted", "label")

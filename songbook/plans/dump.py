@@ -18,19 +18,14 @@ from songbook.sources import dump as D
 from songbook.sources.tables import default_stop_words, dump_lines, genre_list
 
 
-def auto_chunk_lines(spark: SparkSession, lines: DataFrame) -> int:
-    """Lines per scan chunk: about four chunks per core, within fixed bounds."""
-    return chunk_lines_for(spark, lines.count())
-
-
-def chunk_lines_for(spark: SparkSession, n: int) -> int:
-    per_chunk = -(-n // max(1, 4 * spark.sparkContext.defaultParallelism))
-    return int(min(1_000_000, max(4096, per_chunk)))
-
-
 def _lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    lines = dump_lines(spark, data_dir)
-    return lines, auto_chunk_lines(spark, lines)
+    """Dump lines and the scan chunk size.
+
+    Chunks are only keys of the scan's shuffle: tasks come from the shuffle
+    partitions, so a fixed chunk of a few megabytes of text spreads the work
+    at any input size without counting the input first.
+    """
+    return dump_lines(spark, data_dir), D.DEFAULT_CHUNK_LINES
 
 
 def reassemble_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songbook.plans.dump import chunk_lines_for
 from songbook.session import work_path
 from songbook.sources import dump as D
 from songbook.sources.rawfiles import read_dump_lines as scan_lines
@@ -21,8 +20,6 @@ def read_songs_csv(spark: SparkSession, folder: str) -> DataFrame:
     The malformed records (file, first line, text, reason) are written to
     their own table beside the result.
     """
-    lines = scan_lines(spark, folder)
-    n_lines = spark.read.option("lineSep", "\n").text(folder).count()
-    good, bad = D.parse_csv_lines(lines, chunk_lines_for(spark, n_lines))
+    good, bad = D.parse_csv_lines(scan_lines(spark, folder))
     bad.write.parquet(work_path(spark, "malformed_csv_records"))
     return good
