@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from songbook.functions.text import ascii_tokens, drop_words, line_count, strip_ascii
 from songbook.operators.ranking import leader_per_group, top_row
-from songbook.plans.words import top_token
+from songbook.plans.words import vote
 from songbook.session import work_path
 from songbook.sources import dump as D
 from songbook.sources.tables import default_stop_words, dump_lines, genre_list
@@ -92,10 +92,8 @@ def csv_genre_top_word_by_votes(spark: SparkSession, data_dir: str) -> DataFrame
     songs = songs.withColumn("genre", F.lower(strip_ascii("genre")))
     listed = genre_list(spark, data_dir).where("vote_default").select("genre")
     voting = songs.join(listed, "genre", "left_semi")
-    votes = voting.select(
-        "genre", top_token(drop_words(ascii_tokens("lyrics"), stop)).alias("v")
-    ).where(F.col("v.best").isNotNull())
-    counts = votes.groupBy("genre", F.col("v.best").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    votes = voting.select("genre", F.inline(vote(drop_words(ascii_tokens("lyrics"), stop))))
+    counts = votes.groupBy("genre", F.col("best").alias("word")).agg(F.count(F.lit(1)).alias("n"))
     return leader_per_group(counts, ["genre"], "n", "word").select(
         "genre", "word", F.col("n").cast("bigint")
     )

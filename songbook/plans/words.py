@@ -61,6 +61,16 @@ def top_token(tokens: Column) -> Column:
     return F.aggregate(F.array_sort(tokens), init, step)
 
 
+def vote(tokens: Column) -> Column:
+    """Zero or one vote of a song, for ``inline``: fields ``best`` and ``best_n``.
+
+    Emitting the vote from a generator keeps the fold in one place: a filter
+    on its result would be pushed below the projection and fold every song
+    twice.
+    """
+    return F.filter(F.array(top_token(tokens)), lambda v: v["best"].isNotNull())
+
+
 def _genre_tokens(spark: SparkSession, data_dir: str, drop_stop: bool) -> DataFrame:
     stop = default_stop_words(spark, data_dir) if drop_stop else []
     return song_records(spark, data_dir).select(
@@ -140,10 +150,10 @@ def _song_votes(songs: DataFrame, stop: list[str]) -> DataFrame:
     voted = songs.select(
         "song_id",
         ascii_genre("genre").alias("genre"),
-        top_token(drop_words(ascii_tokens("lyrics"), stop)).alias("v"),
+        F.inline(vote(drop_words(ascii_tokens("lyrics"), stop))),
     )
-    return voted.where(F.col("v.best").isNotNull()).select(
-        "song_id", "genre", F.col("v.best").alias("word"), F.col("v.best_n").cast("bigint").alias("n")
+    return voted.select(
+        "song_id", "genre", F.col("best").alias("word"), F.col("best_n").cast("bigint").alias("n")
     )
 
 
