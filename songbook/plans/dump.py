@@ -1,4 +1,4 @@
-"""Dump jobs: the reference's Spark jobs end to end on raw CSV dump lines.
+"""Dump jobs: the headline questions answered end to end on raw CSV dump lines.
 
 Lines are merged into records by quote balance (per file, across any split
 boundary), records are parsed as CSV, and unparsable or narrow records are

@@ -33,7 +33,7 @@ from songbook.functions.text import strip_ascii
 
 DEFAULT_CHUNK_LINES = 65536
 
-# One CSV field as the reference's record parser reads it: a quoted field
+# One CSV field as a strict record parser reads it: a quoted field
 # (doubled quotes inside, optional spaces or tabs after the closing quote)
 # or an unquoted field that runs to the next comma or line feed.
 FIELD_RE = r'(?:"[^"]*+")++[ \t]*+|(?!")[^,\n]*+'
@@ -233,7 +233,7 @@ def assemble(scanned: DataFrame, text: Column, sep: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Quote-balanced records (the line merger of the reference's Spark jobs)
+# Quote-balanced records: lines merged until their quotes balance
 # ---------------------------------------------------------------------------
 
 

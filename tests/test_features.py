@@ -69,7 +69,7 @@ def _check(rows):
         assert r.json == brute.json_list(r.f), repr(r.f)
 
 
-def test_contract_examples(spark):
+def test_documented_examples(spark):
     rows = {r.f: r for r in _read(spark, CASES) if r.f is not None}
     assert rows['{" A ",""}'].lit == ["A"]
     assert rows['{"a{b}"}'].lit == ["a[b]"]

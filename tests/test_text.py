@@ -61,7 +61,7 @@ def _expected(v):
     )
 
 
-def test_contract_examples(spark):
+def test_documented_examples(spark):
     rows = {r.s: r for r in _measure(spark, CASES) if r.s is not None}
     assert rows[""].wc == 1 and rows["a  b "].wc == 4
     assert rows["\na\nb\n"].lc == 2 and rows["a\r\nb\rc d"].lc == 4
