@@ -46,11 +46,11 @@ BUILT_ROWS = [
     (6, "Flow", "rap", "", "2010", "3", '{"Dee, Jr."}', "money money", "en", _t(5), _t(5, 1)),
     (7, "Hush", "misc", "Eve", "2011", "4", "{Dee,Dee}", "verse", None, _t(6), _t(6, 1)),
     (8, "Road", "country", None, "2012", "5", "", "truck there's", "en", _t(7), _t(7, 1)),
-    (9, " Road ", None, "ANN", "2012", "5", "{'Ann', \"Zoë\"}", "a\r\nb\rc d", "en", _t(8), _t(8, 1)),
-    (9, " Road ", None, "ANN", "2012", "5", "{'Ann', \"Zoë\"}", "a\r\nb\rc d", "en", _t(8), _t(8, 1)),
+    (9, " Road ", None, "ANN", "2012", "5", "{'Ann', \"Zoë\"}", "a\r\nb\rc\u2028d", "en", _t(8), _t(8, 1)),
+    (9, " Road ", None, "ANN", "2012", "5", "{'Ann', \"Zoë\"}", "a\r\nb\rc\u2028d", "en", _t(8), _t(8, 1)),
     (10, None, "Misc", "Ann\t", "", "", '{"Ann",null,"",1.50}', None, "fr", _t(9), _t(31)),
     (10, "Later", "misc", "Ann", "", "", '{"Ann"}', "light there there", "fr", _t(20), _t(20, 2)),
-    (11, "Odd", " rb ", "Cy", "", "", '{"A",}', " ", "ko", _t(10), _t(10, 1)),
+    (11, "Odd", " rb ", "Cy", "", "", '{"A",}', "\u2028", "ko", _t(10), _t(10, 1)),
     (12, "Longer title", "rb", "Cy", "", "", '{"say \\"hi\\""}', "[Chorus]\r\n[Verse 2]\nsongs songs", "ko", _t(11), _t(11, 1)),
     (13, "Tab", "k-pop", "Zoë", "", "", '{"a{b}"}', "", "ko", _t(12), _t(12, 1)),
 ]

@@ -38,7 +38,7 @@ CASES = [
     "{ }",
     '{"\\u00e9"}',
     '{"Rafezu & The Gaqulus",null}',
-    " {\"A\"}　",
+    "\u00a0{\"A\"}\u3000",
     "{,}",
     '{"A",,"B"}',
     "{01}",
@@ -46,7 +46,7 @@ CASES = [
 
 PIECES = st.sampled_from(
     ['"A"', '"B b"', "'C'", "D", "null", "1", "-2.5e3", "true", '""', '" e "', ",", " ", "{", "}", "[", "]",
-     '"x,y"', '"q\\"q"', "'\\''", '"\\n"', '"a\\z"', " ", '"Zoë"']
+     '"x,y"', '"q\\"q"', "'\\''", '"\\n"', '"a\\z"', "\u00a0", '"Zoë"']
 )
 
 

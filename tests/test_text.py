@@ -12,23 +12,23 @@ CASES = [
     "",
     "a  b ",
     "\na\nb\n",
-    "a\r\nb\rc d",
-    "a ",
-    " ",
+    "a\r\nb\rc\u2028d",
+    "a\u2028",
+    "\u2028",
     "There's NEVER",
     "12345 ab_cd niños",
     "corazón éhello",
-    " \t　x ",
+    " \t\u3000x\u00a0",
     "\x00 lead",
     "[Verse 1]\r\nhello world\u0085",
     "ｆｕｌｌｗ ｉｄｔｈ² ¹²³⁴⁵",
     "한국어노래 가사는",
-    "ábcde abcdé",
+    "a\u0301bcde abcde\u0301",
     None,
 ]
 
 ALPHABET = st.sampled_from(
-    list("ab zZ_9é\n\r\t\"',") + [" ", "\u0085", " ", "　", "ñ", "²", "́", "한"]
+    list("ab zZ_9é\n\r\t\"',") + ["\u2028", "\u0085", "\u00a0", "\u3000", "ñ", "²", "\u0301", "한"]
 )
 
 
@@ -64,8 +64,8 @@ def _expected(v):
 def test_documented_examples(spark):
     rows = {r.s: r for r in _measure(spark, CASES) if r.s is not None}
     assert rows[""].wc == 1 and rows["a  b "].wc == 4
-    assert rows["\na\nb\n"].lc == 2 and rows["a\r\nb\rc d"].lc == 4
-    assert rows[" "].lc == 0 and rows[""].lc == 1
+    assert rows["\na\nb\n"].lc == 2 and rows["a\r\nb\rc\u2028d"].lc == 4
+    assert rows["\u2028"].lc == 0 and rows[""].lc == 1
     assert rows["\na\nb\n"].lf == 4
     assert rows["There's NEVER"].wt == ["there", "never"]
     assert rows["12345 ab_cd niños"].wt == ["12345", "ab_cd", "niños"]
