@@ -92,23 +92,11 @@ def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     """Words of the 'default' stop list (a fixed, tiny dimension table)."""
-    rows = (
-        stop_words(spark, data_dir)
-        .where("list_name = 'default'")
-        .select("word")
-        .distinct()
-        .collect()
-    )
-    return sorted(r.word for r in rows)
+    rows = stop_words(spark, data_dir).where("list_name = 'default'").select("word").collect()
+    return sorted({r.word for r in rows})
 
 
 def vote_genres(spark: SparkSession, data_dir: str) -> list[str]:
     """Genres voted on by default (a fixed, tiny dimension table)."""
-    rows = (
-        genre_list(spark, data_dir)
-        .where("vote_default")
-        .select("genre")
-        .distinct()
-        .collect()
-    )
-    return sorted(r.genre for r in rows)
+    rows = genre_list(spark, data_dir).where("vote_default").select("genre").collect()
+    return sorted({r.genre for r in rows})
