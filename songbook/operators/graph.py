@@ -49,17 +49,19 @@ class _Rounds:
         self.n = 0
         self.prev: DataFrame | None = None
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, *stats) -> tuple[DataFrame, list]:
+        """Materialise a round; ``stats`` are aggregates computed in the same job."""
         self.n += 1
         if self.n % CHECKPOINT_EVERY == 0:
             kept = df.checkpoint(eager=True)
+            values = list(kept.agg(*stats).first()) if stats else []
         else:
             kept = df.persist()
-            kept.count()
+            values = list(kept.agg(F.count(F.lit(1)), *stats).first())[1:]
         if self.prev is not None:
             self.prev.unpersist()
         self.prev = kept
-        return kept
+        return kept, values
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -71,7 +73,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     """
     rounds = _Rounds(spark)
     edges = edges.persist()
-    labels = rounds.keep(
+    labels, _ = rounds.keep(
         edges.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v"))
     )
     for _ in range(max_rounds):
@@ -86,13 +88,12 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
                 F.col("s.v").alias("v"),
                 F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
             )
+            .join(labels.withColumnRenamed("label", "old"), "v")
+            .select("v", "label", (F.col("label") != F.col("old")).alias("changed"))
         )
-        new = rounds.keep(jumped)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        new, (changed,) = rounds.keep(jumped, F.count_if("changed"))
+        labels = new.drop("changed")
+        if not changed:
             break
     edges.unpersist()
     return labels.withColumnRenamed("label", "component")
@@ -123,14 +124,16 @@ def pagerank(
         return vertices.withColumn("score", F.lit(0.0))
     norm = links.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).persist()
     has_out = out_w.select(F.col("src").alias("v"), F.lit(True).alias("has_out"))
-    scores = rounds.keep(
+    dangling_of = F.sum(F.when(~F.col("has_out"), F.col("score")).otherwise(F.lit(0.0)))
+    scores, (dangling,) = rounds.keep(
         vertices.join(has_out, "v", "left")
         .select("v", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-        .withColumn("score", F.lit(1.0 / n))
+        .withColumn("score", F.lit(1.0 / n)),
+        dangling_of,
     )
     base = (1.0 - damping) / n
     for _ in range(max_rounds):
-        dangling = scores.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
+        dangling = dangling or 0.0
         contrib = (
             norm.join(scores.select(F.col("v").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("v"))
@@ -142,8 +145,7 @@ def pagerank(
             (F.lit(base + damping * dangling / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"),
             "old",
         )
-        new = rounds.keep(new)
-        delta = new.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
+        new, (delta, dangling) = rounds.keep(new, F.max(F.abs(F.col("score") - F.col("old"))), dangling_of)
         scores = new.drop("old")
         if delta is None or delta < tol:
             break
@@ -156,7 +158,7 @@ def hop_counts(spark: SparkSession, edges: DataFrame, source: str, max_rounds: i
     """(v, hops): fewest links from ``source`` to every reachable vertex."""
     rounds = _Rounds(spark)
     edges = edges.persist()
-    seen = rounds.keep(spark.createDataFrame([(source, 0)], "v string, hops int"))
+    seen, _ = rounds.keep(spark.createDataFrame([(source, 0)], "v string, hops int"))
     frontier_hops = 0
     for _ in range(max_rounds):
         frontier = seen.where(F.col("hops") == frontier_hops).select(F.col("v").alias("a"))
@@ -167,8 +169,7 @@ def hop_counts(spark: SparkSession, edges: DataFrame, source: str, max_rounds: i
             .join(seen, "v", "left_anti")
             .withColumn("hops", F.lit(frontier_hops + 1))
         )
-        grown = rounds.keep(seen.unionByName(nxt))
-        added = grown.where(F.col("hops") == frontier_hops + 1).limit(1).count()
+        grown, (added,) = rounds.keep(seen.unionByName(nxt), F.count_if(F.col("hops") == frontier_hops + 1))
         seen = grown
         frontier_hops += 1
         if added == 0:
