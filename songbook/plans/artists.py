@@ -43,6 +43,50 @@ WHERE artist IS NOT NULL AND artist <> ''
 GROUP BY artist
 """
 
+_NAME = f"trim(main_artist, {sql_trim_set(UNICODE_WS)})"
+_GENRE = f"lower(trim(coalesce(genre, ''), {sql_trim_set(UNICODE_WS)}))"
+_WORDS = "length(coalesce(lyrics, '')) - length(replace(coalesce(lyrics, ''), ' ', '')) + 1"
+
+# Reference SQL (DuckDB): the ten main artists with the most songs.
+TOP_K_MAIN_ARTISTS_SQL = f"""
+WITH c AS (
+  SELECT {_NAME} AS artist, count(*) AS n FROM song_records
+  WHERE {_NAME} IS NOT NULL AND {_NAME} <> '' GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, artist) AS INTEGER) AS rank, artist, CAST(n AS BIGINT) AS n
+FROM c ORDER BY n DESC, artist LIMIT 10
+"""
+
+# Reference SQL (DuckDB): stripped titles held by two or more stripped names.
+SHARED_TITLES_SQL = f"""
+WITH t AS (
+  SELECT trim(title, {sql_trim_set(UNICODE_WS)}) AS title, {_NAME} AS artist FROM song_records
+)
+SELECT title, CAST(count(DISTINCT artist) AS BIGINT) AS artists, CAST(count(*) AS BIGINT) AS songs
+FROM t WHERE title IS NOT NULL AND title <> '' AND artist IS NOT NULL AND artist <> ''
+GROUP BY title HAVING count(DISTINCT artist) >= 2
+"""
+
+# Reference SQL (DuckDB): per main artist, rows, ids, word totals and scrape span.
+ARTIST_SONG_STATS_SQL = f"""
+SELECT {_NAME} AS artist, CAST(count(*) AS BIGINT) AS songs, CAST(count(DISTINCT song_id) AS BIGINT) AS song_ids,
+       CAST(sum({_WORDS}) AS BIGINT) AS total_words, CAST(max({_WORDS}) AS BIGINT) AS max_words,
+       min(scraped_at) AS first_scraped, max(scraped_at) AS last_scraped
+FROM song_records WHERE {_NAME} IS NOT NULL AND {_NAME} <> '' GROUP BY 1
+"""
+
+# Reference SQL (DuckDB): the three main artists with most songs in every genre.
+TOP_ARTISTS_PER_GENRE_SQL = f"""
+WITH c AS (
+  SELECT {_GENRE} AS genre, {_NAME} AS artist, count(*) AS n FROM song_records
+  WHERE {_NAME} IS NOT NULL AND {_NAME} <> '' GROUP BY 1, 2
+), r AS (
+  SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY n DESC, artist) AS INTEGER) AS rank,
+         artist, CAST(n AS BIGINT) AS n FROM c
+)
+SELECT * FROM r WHERE rank <= 3
+"""
+
 
 def most_common_artist_of(songs: DataFrame) -> DataFrame:
     return top_row(C.main_counts(songs, "literal"), "n", ["artist"]).select(

@@ -15,6 +15,16 @@ from songbook.session import work_path
 from songbook.sources.tables import default_stop_words, table_path
 from songbook.streaming import songs as S
 
+# Reference SQL (DuckDB): after the whole stream the songs table holds every record once.
+STREAM_INGEST_SONGS_SQL = "SELECT * FROM song_records"
+
+# Reference SQL (DuckDB): records landing more than a day after they were scraped.
+STREAM_LATE_SONGS_SQL = """
+SELECT song_id, scraped_at, landed_at,
+       CAST(floor((epoch_us(landed_at) - epoch_us(scraped_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM song_records WHERE landed_at > scraped_at + INTERVAL 24 HOUR
+"""
+
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
     base = work_path(spark, name)

@@ -28,6 +28,9 @@ SELECT lower(trim(coalesce(genre, ''), {sql_trim_set(UNICODE_WS)})) AS genre,
 FROM song_records GROUP BY 1
 """
 
+# Reference SQL (DuckDB): the table as stored.
+READ_SONGS_TABLE_SQL = "SELECT * FROM song_records"
+
 # Reference SQL (DuckDB): one row per distinct record.
 DEDUPE_SONG_RECORDS_SQL = "SELECT DISTINCT * FROM song_records"
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songbook.functions.text import (
+    UNICODE_WS,
     LINE_BREAK_RE,
     NO_WORD_PLACEHOLDER,
     ascii_genre,
@@ -21,6 +22,7 @@ from songbook.functions.text import (
     drop_words,
     normal_genre,
     or_empty,
+    sql_trim_set,
     strip_unicode,
     unicode_name,
     word_tokens,
@@ -33,6 +35,18 @@ from songbook.sources.tables import (
     genre_list,
     song_records,
 )
+# Reference SQL (DuckDB): five-letter word occurrences per genre, 'verse' dropped.
+GENRE_WORD_COUNTS_SQL = (
+    "WITH w AS ("
+    f" SELECT lower(trim(coalesce(genre, ''), {sql_trim_set(UNICODE_WS)})) AS genre,"
+    r" unnest(regexp_extract_all(lower(coalesce(lyrics, '')), '[\p{L}\p{N}_]+')) AS word"
+    " FROM song_records)"
+    " SELECT genre, word, CAST(count(*) AS BIGINT) AS n FROM w"
+    " WHERE length(word) = 5"
+    " AND word NOT IN (SELECT word FROM stop_words WHERE list_name = 'default')"
+    " GROUP BY 1, 2"
+)
+
 
 def top_token(tokens: Column) -> Column:
     """The most frequent token of an array and its count; ties to the smallest.
