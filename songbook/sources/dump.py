@@ -70,6 +70,18 @@ SONG_FIELDS = [
 ]
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns whose values are computed once per row.
+
+    Catalyst inlines a projected expression into every place that uses it,
+    so a record's text or parsed fields would be rebuilt for each filter and
+    for each of the nine field columns.  Emitting them from a one-row
+    generator makes them plain attributes for everything downstream.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 # ---------------------------------------------------------------------------
 # Line transitions
 # ---------------------------------------------------------------------------
@@ -245,13 +257,8 @@ def quote_balanced_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LI
     """
     scanned = scan_lines(quote_parity_transitions(lines.select("file_name", "line_no", "line")), chunk_lines)
     records = assemble(scanned, F.col("line"), "\n")
-    return records.select(
-        "file_name",
-        "record_no",
-        "first_line_no",
-        strip_ascii(F.concat(F.col("text"), F.lit("\n"))).alias("record"),
-        "open_at_end",
-    )
+    records = computed_once(records, record=strip_ascii(F.concat(F.col("text"), F.lit("\n"))))
+    return records.select("file_name", "record_no", "first_line_no", "record", "open_at_end")
 
 
 def reassemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -290,9 +297,10 @@ def records_to_songs(records: DataFrame) -> DataFrame:
 
     Only the part of a record before its first LF outside quotes is read.
     """
+    valid = (F.col("record") != "") & F.col("record").rlike(RECORD_PREFIX_RE)
     prefix = F.regexp_extract("record", RECORD_PREFIX_RE, 1)
-    ok = (F.col("record") != "") & F.col("record").rlike(RECORD_PREFIX_RE)
-    parsed = records.where(ok).withColumn("_f", _fields(prefix, FIELD_RE))
+    parsed = computed_once(records, _ok=valid, _f=F.when(valid, _fields(prefix, FIELD_RE)))
+    parsed = parsed.where(F.col("_ok"))
     return parsed.select(
         "file_name",
         "first_line_no",
@@ -344,15 +352,16 @@ def parse_csv_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     records = assemble(scanned, F.concat(F.col("line"), F.col("line_end")), "")
     text = F.regexp_replace(F.col("text"), r"(?:\r\n|\n|\r)\z", "")
     # Blank lines outside quotes are empty records, which CSV skips.
-    records = records.withColumn("record", text).where(F.col("record") != "")
-    good = records.where(~F.col("open_at_end") & F.col("record").rlike(CSV_RECORD_RE))
+    records = computed_once(records, record=text).where(F.col("record") != "")
+    records = computed_once(records, _well_formed=F.col("record").rlike(CSV_RECORD_RE))
+    good = records.where(~F.col("open_at_end") & F.col("_well_formed"))
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(",(%s)" % CSV_FIELD_RE), 1)
-    good = good.withColumn("_f", F.transform(fields, _unquote)).select(
+    good = computed_once(good, _f=F.transform(fields, _unquote)).select(
         "file_name",
         *_song_columns(F.col("_f"), empty_as_null=True),
         F.size("_f").cast("int").alias("width"),
     )
-    bad = records.where(F.col("open_at_end") | ~F.col("record").rlike(CSV_RECORD_RE)).select(
+    bad = records.where(F.col("open_at_end") | ~F.col("_well_formed")).select(
         "file_name",
         "first_line_no",
         "record",
