@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from songbook.functions.features import features_literal
 from songbook.functions.text import UNICODE_WS, normal_genre, sql_trim_set, unicode_name, word_count
 from songbook.operators import credits as C
+from songbook.operators.once import computed_once
 from songbook.operators.ranking import (
     global_leader,
     leader_per_group,
@@ -402,11 +403,13 @@ def self_credited_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     main = unicode_name("main_artist")
     feats = F.coalesce(features_literal("features"), F.array().cast("array<string>"))
     times = F.size(F.filter(feats, lambda f: f == main))
-    return (
-        song_records(spark, data_dir)
-        .select("song_id", main.alias("artist"), times.alias("times"))
-        .where(F.col("artist").isNotNull() & (F.col("times") > 0))
-        .select("song_id", "artist", F.col("times").cast("bigint"))
+    rows = computed_once(
+        song_records(spark, data_dir).select("song_id", "main_artist", "features"),
+        artist=main,
+        times=times,
+    )
+    return rows.where(F.col("artist").isNotNull() & (F.col("times") > 0)).select(
+        "song_id", "artist", F.col("times").cast("bigint")
     )
 
 

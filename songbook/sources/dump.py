@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songbook.functions.text import strip_ascii
+from songbook.operators.once import computed_once
 
 DEFAULT_CHUNK_LINES = 65536
 
@@ -70,18 +71,6 @@ SONG_FIELDS = [
 ]
 
 
-def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns whose values are computed once per row.
-
-    Catalyst inlines a projected expression into every place that uses it,
-    so a record's text or parsed fields would be rebuilt for each filter and
-    for each of the nine field columns.  Emitting them from a one-row
-    generator makes them plain attributes for everything downstream.
-    """
-    row = F.struct(*[c.alias(name) for name, c in columns.items()])
-    return df.select("*", F.inline(F.array(row)))
-
-
 # ---------------------------------------------------------------------------
 # Line transitions
 # ---------------------------------------------------------------------------
