@@ -12,6 +12,7 @@ import os
 import sys
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -74,6 +75,30 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "songbook", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Task functions that keep a cache between tasks must be imported by the
+    workers, not pickled with each task.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="songbook-package-"), "songbook.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
+
+
 def ship_by_value(module_name: str) -> None:
     """Send a module's task functions to Python workers by value.
 
