@@ -8,8 +8,9 @@ The result is exact: every pair with enough similarity is linked.
 * Each shared hash first suggests links to its smallest document.  In a family of
   near copies, these few comparisons connect nearly everything.
 * What is still apart is compared tile by tile: documents under one hash, in bands
-  of similar size, have hashed bitmaps of their sets.  Differing bits bound the
-  difference of the sets from below, so most pairs need no further look.
+  of similar size, have hashed bitmaps of their sets.  A bit says whether an odd
+  number of members hash to it, so differing bits bound the difference of the sets
+  from below and most pairs need no further look.  Larger sets have wider bitmaps.
 * Every suggested pair is decided by intersecting the two sets.
 
 A hash shared by very many documents is cut into tiles of bounded size, which are
@@ -32,6 +33,7 @@ from songbook.session import ship_package
 
 WORDS = 5
 PERCENT = 80
+#: Bits of the narrowest bitmaps.
 BITS = 1024
 #: Documents per side of a tile.
 TILE = 4096
@@ -69,8 +71,10 @@ def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.cumsum(n) - n
         digest = mixed(PrefixHash(shingles.view(np.uint64)).of(first, first + n))
         prefix = np.where(n > 0, n - -(-n * PERCENT // 100) + 1, 0)
-        bits = np.zeros((len(texts), BITS), bool)
-        bits[owner, shingles & (BITS - 1)] = True
+        width = np.maximum(BITS, 1 << np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64))
+        edge = np.concatenate(([0], np.cumsum(width)))
+        odd = np.bincount(edge[owner] + (shingles & (width[owner] - 1)), minlength=edge[-1]) & 1
+        bits = np.packbits(odd.astype(bool)).tobytes()
         keys = pa.ListArray.from_arrays(
             pa.array(np.concatenate(([0], np.cumsum(prefix))), pa.int32()),
             pa.array(shingles[np.repeat(first, prefix) + _ranges(prefix)]),
@@ -81,7 +85,7 @@ def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(n),
                 pa.array(digest),
                 keys,
-                pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary()),
+                pa.array([bits[a // 8 : b // 8] for a, b in zip(edge[:-1], edge[1:], strict=True)], pa.binary()),
             ],
             names=["doc_id", "n", "digest", "keys", "bits"],
         )
@@ -125,22 +129,53 @@ def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from _tile_pairs(waiting)
 
 
+def _maps(bits: list[bytes], width: int) -> np.ndarray:
+    """Bitmaps folded to ``width`` bytes; folding keeps what each bit says: odd or even."""
+    return np.array([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, width // 8)) for b in bits])
+
+
 def _tile_pairs(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each document with those of at least its bitmap's width."""
     table = pa.Table.from_batches(parts)
-    doc, n, group, side, low, high = (table.column(c).to_numpy() for c in ("doc", "n", "component", "side", "low", "high"))
-    bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(doc), -1)
-    for i in range(len(doc)):
-        if side[i] != low[0]:
-            continue
-        near = (group != group[i]) & (100 * np.minimum(n, n[i]) >= PERCENT * np.maximum(n, n[i]))
-        near &= (side == high[0]) & ((doc > doc[i]) if low[0] == high[0] else True)
-        j = np.flatnonzero(near)
-        apart = np.bitwise_count(bits[j] ^ bits[i]).sum(1, dtype=np.int64)
-        j = j[apart * (100 + PERCENT) <= (100 - PERCENT) * (n[j] + n[i])]
-        if len(j):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(doc[j], doc[i])), pa.array(np.maximum(doc[j], doc[i]))], names=["a", "b"]
-            )
+    bits = table.column("bits").to_pylist()
+    wide = np.array([len(b) for b in bits])
+    order = np.argsort(wide, kind="stable")
+    bits, wide = [bits[i] for i in order], wide[order]
+    doc, n, group, side, low, high = (
+        table.column(c).to_numpy()[order] for c in ("doc", "n", "component", "side", "low", "high")
+    )
+    for width in np.unique(wide):
+        begin, end, last = np.searchsorted(wide, [width, width + 1, 2 * width + 1])
+        maps = _maps(bits[begin:last], int(width))
+        for i in range(begin, end):
+            j = np.arange(i + 1, last)
+            crosses = ((side[i] == low[0]) & (side[j] == high[0])) | ((side[i] == high[0]) & (side[j] == low[0]))
+            alike = 100 * np.minimum(n[j], n[i]) >= PERCENT * np.maximum(n[j], n[i])
+            j = j[crosses & alike & (group[j] != group[i])]
+            apart = np.bitwise_count(maps[j - begin] ^ maps[i - begin]).sum(1, dtype=np.int64)
+            j = j[_close_enough(apart, n[j] + n[i])]
+            if len(j):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(doc[j], doc[i])), pa.array(np.maximum(doc[j], doc[i]))], names=["a", "b"]
+                )
+
+
+def may_match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs (a, b) whose bitmaps allow enough similarity."""
+    for batch in batches:
+        a, b = (batch.column(c).to_pylist() for c in ("bits_a", "bits_b"))
+        width = np.array([min(len(x), len(y)) for x, y in zip(a, b, strict=True)])
+        apart = np.zeros(len(batch), np.int64)
+        for w in np.unique(width):
+            at = np.flatnonzero(width == w)
+            differ = _maps([a[i] for i in at], int(w)) ^ _maps([b[i] for i in at], int(w))
+            apart[at] = np.bitwise_count(differ).sum(1, dtype=np.int64)
+        yield batch.select(["a", "b"]).filter(pa.array(_close_enough(apart, batch.column("n").to_numpy())))
+
+
+def _close_enough(apart: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Whether sets of ``total`` members that differ in ``apart`` or more can be similar."""
+    return apart * (100 + PERCENT) <= (100 - PERCENT) * total
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -183,7 +218,15 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     leaders = shared.groupBy("key").agg(F.min(F.struct("doc", "n")).alias("leader"))
     alike = 100 * F.least("n", "leader.n") >= PERCENT * F.greatest("n", "leader.n")
     suggested = shared.join(leaders, "key").where((F.col("doc") != F.col("leader.doc")) & alike)
-    links = _confirmed(docs, suggested.select(F.col("leader.doc").alias("a"), F.col("doc").alias("b")))
+    suggested = suggested.select(F.col("leader.doc").alias("a"), F.col("doc").alias("b")).distinct()
+    marks = chosen.select("doc", "n", "bits").dropDuplicates(["doc"])
+    bounded = (
+        suggested.join(marks.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a")), "a")
+        .join(marks.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b")), "b")
+        .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "bits_a", "bits_b")
+        .mapInArrow(may_match, "a long, b long")
+    )
+    links = _confirmed(docs, bounded)
     found = stored(connected_components(spark, links), "first_components")
 
     labelled = shared.join(found.withColumnRenamed("v", "doc"), "doc", "left").withColumn(
@@ -194,7 +237,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     sides = F.ceil(F.col("size") / TILE).cast("int")
     rows = (
         labelled.join(open_keys, "key", "left_semi")
-        .join(chosen.select("doc", "bits").dropDuplicates(["doc"]), "doc")
+        .join(marks.select("doc", "bits"), "doc")
         .withColumn("side", F.pmod(F.hash("doc"), sides))
         .withColumn("other", F.explode(F.sequence(F.lit(0), sides - 1)))
         .withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
