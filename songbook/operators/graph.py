@@ -95,6 +95,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
         labels = new.drop("changed")
         if not changed:
             break
+    else:
+        raise RuntimeError(f"Components still changed after {max_rounds} rounds.")
     edges.unpersist()
     return labels.withColumnRenamed("label", "component")
 
@@ -109,7 +111,8 @@ def pagerank(
     """(v, score) solving s = (1-d)/N + d * sum(s(u) w(u,v) / W(u)) + d * D / N.
 
     D is the score held by vertices without out-links, spread evenly.  Runs
-    power iterations until the largest change is below ``tol``.
+    power iterations until the largest change is below ``tol``, and in large
+    graphs, whose scores are smaller, below a fixed part of the average score.
     """
     rounds = _Rounds(spark)
     vertices = (
@@ -147,8 +150,10 @@ def pagerank(
         )
         new, (delta, dangling) = rounds.keep(new, F.max(F.abs(F.col("score") - F.col("old"))), dangling_of)
         scores = new.drop("old")
-        if delta is None or delta < tol:
+        if delta is None or delta < min(tol, 1e-8 / n):
             break
+    else:
+        raise RuntimeError(f"Scores still changed by {delta} after {max_rounds} rounds.")
     norm.unpersist()
     links.unpersist()
     return scores.select("v", "score")
@@ -174,5 +179,7 @@ def hop_counts(spark: SparkSession, edges: DataFrame, source: str, max_rounds: i
         frontier_hops += 1
         if added == 0:
             break
+    else:
+        raise RuntimeError(f"New vertices still turned up after {max_rounds} rounds.")
     edges.unpersist()
     return seen

@@ -6,8 +6,6 @@ processes everything available, stops, and returns the resulting table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +30,13 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.song_stream(spark, data_dir, os.path.basename(table_path(data_dir, "song_records")))
+    """The table as a stream, whether it is one file or a folder of part files.
+
+    A plain path must be a folder; a pattern, here one that fits only the table's
+    own name, may match either.
+    """
+    path = table_path(data_dir, "song_records")
+    return S.song_stream(spark, f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_ingest_songs(spark: SparkSession, data_dir: str) -> DataFrame:

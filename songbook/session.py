@@ -75,6 +75,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "songbook", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of its own filesystem and not of the driver's disk."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 _shipped: set[str] = set()
 
 

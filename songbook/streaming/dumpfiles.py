@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songbook.session import path_exists
 from songbook.sources import dump as D
 from songbook.sources.rawfiles import read_dump_lines
 from songbook.streaming.songs import BATCH_COLUMN, run
@@ -60,6 +61,6 @@ def ingest_dump_files(
 
 def ingested(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """The songs table written by the file ingest."""
-    if not os.path.exists(target.removeprefix("file:")):
+    if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(target).drop(BATCH_COLUMN)

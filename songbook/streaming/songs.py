@@ -22,6 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from songbook.functions.text import drop_words, normal_genre, unicode_name, word_tokens
 from songbook.operators.credits import credit_array
 from songbook.operators.ranking import leader_per_group
+from songbook.session import path_exists
 from songbook.sources.tables import SONG_RECORDS_SCHEMA
 
 BATCH_COLUMN = "_batch_id"
@@ -33,17 +34,14 @@ LATE_ARRIVAL_WATERMARK = "22 days"
 
 def song_stream(
     spark: SparkSession,
-    folder: str,
-    file_glob: str | None = None,
+    path: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Song records arriving as Parquet files in ``folder`` (matching ``file_glob``)."""
+    """Song records arriving as Parquet files in the folder ``path``, which may be a pattern."""
     reader = spark.readStream.schema(SONG_RECORDS_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run(writer: DataStreamWriter, checkpoint: str, once: bool = True):
@@ -94,7 +92,7 @@ def update_log(aggregate: DataFrame, target: str) -> DataStreamWriter:
 
 def current(spark: SparkSession, target: str, keys: list[str], schema: str) -> DataFrame:
     """The newest row per key over all batch folders of an update log."""
-    if not os.path.exists(target.removeprefix("file:")):
+    if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(target)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]

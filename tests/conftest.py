@@ -115,7 +115,3 @@ def data_dir(request, built_dir):
     if request.param == "built":
         return built_dir
     return os.path.join(DATA_ROOT, request.param)
-
-
-def read_rows(folder: str, table: str = "song_records") -> list[dict]:
-    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import brute
 import pytest
-from conftest import read_rows
+from song_rows import read_rows
 
 from songbook.sources import dump as D
 

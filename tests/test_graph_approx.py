@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 
 import brute
 import pytest
-from conftest import read_rows
+from song_rows import read_rows
 
+from songbook.operators.graph import connected_components, hop_counts
 from songbook.plans import approx, graph
 
 
@@ -83,3 +84,11 @@ def test_top_words(spark, data_dir):
             assert abs(r.n - c[r.word]) <= 0.001 * total
             assert c[r.word] >= t - 0.002 * total
         assert all(w in listed for w, n in c.items() if n > t + 0.002 * total)
+
+
+def test_unfinished_rounds_raise(spark):
+    edges = spark.createDataFrame([(f"v{i}", f"v{i + 1}") for i in range(9)], "a string, b string")
+    with pytest.raises(RuntimeError):
+        connected_components(spark, edges, max_rounds=1)
+    with pytest.raises(RuntimeError):
+        hop_counts(spark, edges, "v0", max_rounds=2)

@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 
 import brute
 import pytest
-from conftest import read_rows
+from song_rows import read_rows
 
 from songbook.plans import artists, features, lengths, tables, words
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import brute
 import pytest
-from conftest import read_rows
+from song_rows import read_rows
 
 from songbook.plans import similarity
 

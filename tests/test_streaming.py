@@ -9,7 +9,7 @@ import brute
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import read_rows
+from song_rows import read_rows
 
 from songbook.plans import streams
 from songbook.sources import dump as D
@@ -147,3 +147,17 @@ def test_dump_file_stream_processes_each_file_once(spark, tmp_path):
     rejected = spark.read.parquet(f"{base}/rejected").drop(S.BATCH_COLUMN)
     assert _bag(rejected) == _bag(expected_rejected)
     assert D.DEFAULT_CHUNK_LINES > 0
+
+
+def test_tables_stored_as_folders_stream_like_files(spark, staged, odd_dir, tmp_path):
+    """The same rows as one file and as a folder of part files, by a file: address."""
+    rows, files = staged
+    table = tmp_path / "song_records.parquet"
+    table.mkdir()
+    for f in files:
+        os.link(f, table / os.path.basename(f))
+    for folder in (str(tmp_path), f"file://{tmp_path}", odd_dir):
+        assert streams.stream_ingest_songs(spark, folder).count() == len(rows)
+        assert sorted(map(tuple, streams.stream_main_artist_counts(spark, folder).collect())) == sorted(
+            brute.main_counts(rows).items()
+        )

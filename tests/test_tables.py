@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from conftest import read_rows
+from song_rows import read_rows
 
 from songbook.plans import tables
 from songbook.sources.tables import SONG_COLUMNS, SchemaMismatch
