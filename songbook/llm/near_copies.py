@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from songbook.llm.strings import PrefixHash, join_texts, mixed, text_slices, word_hashes
 from songbook.llm.tables import documents, free_name, stored
-from songbook.operators.graph import connected_components
 from songbook.session import ship_package
 
 WORDS = 5
@@ -189,6 +188,34 @@ def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
+def components(links: DataFrame) -> DataFrame:
+    """(doc, component): the smallest document reachable by links (a, b), given both ways.
+
+    Every round takes the smallest label around a document and then that label's
+    own label.  Rounds are stored, which keeps each query plan as short as the first.
+    """
+    labels = stored(
+        links.groupBy(F.col("a").alias("doc")).agg(F.least(F.min("b"), F.min("a")).alias("component")), "labels"
+    )
+    while True:
+        around = links.join(labels.select(F.col("doc").alias("b"), "component"), "b").select(
+            F.col("a").alias("doc"), "component", F.lit(None).cast("long").alias("old")
+        )
+        smallest = (
+            labels.withColumn("old", F.col("component"))
+            .unionByName(around)
+            .groupBy("doc")
+            .agg(F.min("component").alias("near"), F.max("old").alias("old"))
+        )
+        step = smallest.join(labels.select(F.col("doc").alias("near"), "component"), "near").select(
+            "doc", F.least("near", "component").alias("component"), "old"
+        )
+        step = stored(step, "labels")
+        labels = step.select("doc", "component")
+        if step.where(F.col("component") != F.col("old")).isEmpty():
+            return labels
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -199,8 +226,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     stand alone.  Rows that repeat a doc_id are one document.  Rows without a
     doc_id get no component.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     sets = stored(
         docs.select("doc_id", "text").mapInArrow(
             summarise, "doc_id long, n long, digest long, keys array<long>, bits binary"
@@ -227,9 +253,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         .mapInArrow(may_match, "a long, b long")
     )
     links = _confirmed(docs, bounded)
-    found = stored(connected_components(spark, links), "first_components")
+    found = components(links)
 
-    labelled = shared.join(found.withColumnRenamed("v", "doc"), "doc", "left").withColumn(
+    labelled = shared.join(found, "doc", "left").withColumn(
         "component", F.coalesce("component", "doc")
     )
     apart = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
@@ -250,8 +276,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     )
     more = _confirmed(docs, crossing)
     if not more.isEmpty():
-        found = connected_components(spark, links.unionByName(more))
-    groups = classes.join(found.withColumnRenamed("v", "doc"), "doc", "left").select(
+        found = components(links.unionByName(more))
+    groups = classes.join(found, "doc", "left").select(
         "n", "digest", F.coalesce("component", "doc").alias("component_id")
     )
     return sets.join(groups, ["n", "digest"], "left").select(
