@@ -438,3 +438,16 @@ __all__ = [
     "self_credited_songs",
     "global_leader",
 ]
+
+
+def artist_first_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each main artist's first scrape day and the song seen then; ties to the smallest song_id."""
+    first = F.min(F.struct("scraped_at", "song_id", "title"))
+    return (
+        song_records(spark, data_dir)
+        .withColumn("artist", unicode_name("main_artist"))
+        .where(F.col("artist").isNotNull())
+        .groupBy("artist")
+        .agg(first.alias("first"))
+        .select("artist", F.to_date("first.scraped_at").alias("first_day"), "first.song_id", "first.title")
+    )

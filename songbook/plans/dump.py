@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songbook.functions.text import ascii_tokens, drop_words, line_count, strip_ascii
+from songbook.functions.text import ascii_tokens, drop_words, line_count, strip_ascii, word_count_trimmed
 from songbook.operators.ranking import leader_per_group, top_row
-from songbook.plans.words import vote
+from songbook.plans.words import top_word_by_frequency, vote
 from songbook.session import work_path
 from songbook.sources import dump as D
 from songbook.sources.tables import default_stop_words, dump_lines, genre_list
@@ -85,6 +85,31 @@ def csv_longest_song_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_row(measured, "line_count", ["title"])
 
 
+def csv_longest_song_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump record with the most space-separated pieces, over records with 7+ fields."""
+    songs = dump_songs(spark, data_dir).where(F.col("width") >= 7)
+    measured = songs.select(
+        strip_ascii("title").alias("title"), word_count_trimmed("lyrics").alias("word_count")
+    )
+    return top_row(measured, "word_count", ["title"])
+
+
+def csv_genre_top_word_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent word of every genre, over 7+ field records of the multi-line CSV read."""
+    lines, chunk = _lines(spark, data_dir)
+    songs, _ = D.parse_csv_lines(lines, chunk)
+    return top_word_by_frequency(songs.where(F.col("width") >= 7), default_stop_words(spark, data_dir))
+
+
+def read_songs_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the malformed records of the multi-line CSV read to a table of their own; return it."""
+    lines, chunk = _lines(spark, data_dir)
+    path = work_path(spark, "malformed_csv_records")
+    _, malformed = D.parse_csv_lines(lines, chunk)
+    malformed.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def csv_genre_top_word_by_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top word by per-song votes in each listed genre, over dump records."""
     stop = default_stop_words(spark, data_dir)

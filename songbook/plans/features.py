@@ -11,6 +11,7 @@ from songbook.functions.features import (
     features_split,
     literal_malformed,
 )
+from songbook.functions.text import normal_genre
 from songbook.sources.tables import song_records
 
 
@@ -59,6 +60,20 @@ def count_malformed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def genre_feature_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: songs, songs with a featured artist (literal reading) and their share.
+
+    A list that does not read names nobody, and its song stays in the total.
+    """
+    featured = F.count_if(F.size(features_literal("features")) > 0)
+    counts = (
+        song_records(spark, data_dir)
+        .groupBy(normal_genre("genre").alias("genre"))
+        .agg(F.count(F.lit(1)).alias("songs"), featured.alias("featured_songs"))
+    )
+    return counts.withColumn("feature_rate", F.col("featured_songs") / F.col("songs"))
+
+
 def feature_dialect_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs whose three readings of the feature list are not all equal."""
     rows = song_records(spark, data_dir).select(

@@ -85,18 +85,13 @@ def vote(tokens: Column) -> Column:
     return F.filter(F.array(top_token(tokens)), lambda v: v["best"].isNotNull())
 
 
-def _genre_tokens(spark: SparkSession, data_dir: str, drop_stop: bool) -> DataFrame:
-    stop = default_stop_words(spark, data_dir) if drop_stop else []
-    return song_records(spark, data_dir).select(
-        normal_genre("genre").alias("genre"),
-        drop_words(word_tokens("lyrics"), stop).alias("tokens"),
-    )
-
-
-def genre_word_counts_of(spark: SparkSession, data_dir: str, drop_stop: bool = True) -> DataFrame:
-    rows = _genre_tokens(spark, data_dir, drop_stop)
+def genre_word_counts_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The token expression is exploded directly: exploding a projected column
+    # makes Catalyst add a size filter that tokenises every lyric once more.
+    tokens = drop_words(word_tokens("lyrics"), default_stop_words(spark, data_dir))
     return (
-        rows.select("genre", F.explode("tokens").alias("word"))
+        song_records(spark, data_dir)
+        .select(normal_genre("genre").alias("genre"), F.explode(tokens).alias("word"))
         .groupBy("genre", "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -109,11 +104,11 @@ def genre_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def genre_top_word_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most frequent word of every genre, or a placeholder when none is left."""
-    rows = _genre_tokens(spark, data_dir, True)
+def top_word_by_frequency(songs: DataFrame, stop: list[str]) -> DataFrame:
+    """Per genre of ``songs`` (genre, lyrics): its most frequent word, or a placeholder and 0."""
+    tokens = drop_words(word_tokens("lyrics"), stop)
     counts = (
-        rows.select("genre", F.explode_outer("tokens").alias("word"))
+        songs.select(normal_genre("genre").alias("genre"), F.explode_outer(tokens).alias("word"))
         .groupBy("genre", "word")
         .agg(F.count("word").alias("n"))
     )
@@ -125,6 +120,11 @@ def genre_top_word_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def genre_top_word_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent word of every genre, or a placeholder when none is left."""
+    return top_word_by_frequency(song_records(spark, data_dir), default_stop_words(spark, data_dir))
+
+
 def genre_top_k_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent words of every genre, ranked 1..k."""
     counts = genre_word_counts_of(spark, data_dir)
@@ -204,9 +204,9 @@ def genre_top_word_by_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre: distinct five-letter tokens and total occurrences ('verse' counts)."""
-    rows = _genre_tokens(spark, data_dir, False)
     counts = (
-        rows.select("genre", F.explode_outer("tokens").alias("word"))
+        song_records(spark, data_dir)
+        .select(normal_genre("genre").alias("genre"), F.explode_outer(word_tokens("lyrics")).alias("word"))
         .groupBy("genre", "word")
         .agg(F.count("word").alias("n"))
     )
@@ -218,9 +218,10 @@ def genre_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_song_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre and word, the rows whose lyrics contain the word at least once."""
-    rows = _genre_tokens(spark, data_dir, False)
+    words = F.array_distinct(word_tokens("lyrics"))
     return (
-        rows.select("genre", F.explode(F.array_distinct("tokens")).alias("word"))
+        song_records(spark, data_dir)
+        .select(normal_genre("genre").alias("genre"), F.explode(words).alias("word"))
         .groupBy("genre", "word")
         .agg(F.count(F.lit(1)).cast("bigint").alias("songs"))
     )
@@ -252,11 +253,10 @@ def artist_top_word(spark: SparkSession, data_dir: str) -> DataFrame:
     stop = default_stop_words(spark, data_dir)
     rows = song_records(spark, data_dir).select(
         unicode_name("main_artist").alias("artist"),
-        drop_words(word_tokens("lyrics"), stop).alias("tokens"),
+        F.explode(drop_words(word_tokens("lyrics"), stop)).alias("word"),
     )
     counts = (
         rows.where(F.col("artist").isNotNull())
-        .select("artist", F.explode("tokens").alias("word"))
         .groupBy("artist", "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -292,11 +292,10 @@ def weekly_genre_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = song_records(spark, data_dir).select(
         week_start.alias("week_start"),
         normal_genre("genre").alias("genre"),
-        drop_words(word_tokens("lyrics"), stop).alias("tokens"),
+        F.explode(drop_words(word_tokens("lyrics"), stop)).alias("word"),
     )
     counts = (
-        rows.select("week_start", "genre", F.explode("tokens").alias("word"))
-        .groupBy("week_start", "genre", "word")
+        rows.groupBy("week_start", "genre", "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return leader_per_group(counts, ["week_start", "genre"], "n", "word").select(

@@ -333,7 +333,8 @@ def parse_csv_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
 
     Input: ``file_name``, ``line_no``, ``line``, ``line_end``.  Returns the
     well-formed records as song columns (empty fields NULL) and the malformed
-    ones (file, first line, record text, reason) to set aside.
+    ones (file, first line, record text, reason) to set aside.  An unterminated
+    record runs to the end of its file, last line break included.
     """
     scanned = scan_lines(
         csv_transitions(lines.select("file_name", "line_no", "line", "line_end")), chunk_lines
@@ -353,7 +354,7 @@ def parse_csv_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     bad = records.where(F.col("open_at_end") | ~F.col("_well_formed")).select(
         "file_name",
         "first_line_no",
-        "record",
-        F.when(F.col("open_at_end"), F.lit("open_quote")).otherwise(F.lit("text_after_quote")).alias("reason"),
+        F.when(F.col("open_at_end"), F.col("text")).otherwise(F.col("record")).alias("record"),
+        F.when(F.col("open_at_end"), F.lit("unterminated")).otherwise(F.lit("text_after_quote")).alias("reason"),
     )
     return good, bad

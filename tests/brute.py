@@ -562,8 +562,12 @@ def parse_record(record):
         return fields, None
 
 
+def line_number(text, at):
+    return len(re.findall(r"\r\n|\n|\r", text[:at])) + 1
+
+
 def parse_csv_text(text):
-    """Multi-line CSV of one whole file: (good field lists, bad (offset, reason))."""
+    """Multi-line CSV of one whole file: (good field lists, bad (first line, record, reason))."""
     i, n = 0, len(text)
     good, bad = [], []
     while i < n:
@@ -586,7 +590,7 @@ def parse_csv_text(text):
                     val.append(text[i])
                     i += 1
                 if not closed:
-                    bad.append((start, "open_quote"))
+                    bad.append((line_number(text, start), text[start:], "unterminated"))
                     return good, bad
                 f = "".join(val)
                 while i < n and text[i] not in ",\r\n":
@@ -610,7 +614,8 @@ def parse_csv_text(text):
         if fields == [""]:
             continue
         if malformed:
-            bad.append((start, "text_after_quote"))
+            record = re.sub(r"(\r\n|\n|\r)\Z", "", text[start:i])
+            bad.append((line_number(text, start), record, "text_after_quote"))
             continue
         good.append(fields)
     return good, bad

@@ -8,6 +8,7 @@ import brute
 import pytest
 from song_rows import read_rows
 
+from songbook.plans import dump as jobs
 from songbook.sources import dump as D
 
 # Made-up dump files for the tests: a header, short and wide rows, blank
@@ -129,11 +130,34 @@ def test_parse_csv_lines_built(spark, built_lines, chunk):
         for f in good:
             vals = [(x if x != "" else None) for x in (f + [None] * 9)[:9]]
             exp_good.append((name, *vals, len(f)))
-        exp_bad += [(name, reason) for _, reason in bad]
+        exp_bad += [(name, *b) for b in bad]
     good, bad = D.parse_csv_lines(built_lines, chunk)
     assert sorted(map(tuple, good.collect()), key=repr) == sorted(exp_good, key=repr)
-    assert sorted((r.file_name, r.reason) for r in bad.collect()) == sorted(exp_bad)
+    assert sorted(map(tuple, bad.collect())) == sorted(exp_bad)
     texts = {r.title: r.lyrics for r in good.collect()}
     assert texts["Crlf"] == "r1\r\nr2"
     assert texts["Song A"] == 'line one\nline two, "quoted"\n\nend'
     assert texts['12" Mix'] == "plain lyrics"
+
+
+@pytest.mark.parametrize("table", ["odd_dir", "sf001_dir"])
+def test_questions_on_dump_files(spark, request, table):
+    folder = request.getfixturevalue(table)
+    files = defaultdict(list)
+    for r in read_rows(folder, "dump_lines"):
+        files[r["file_name"]].append((r["line_no"], r["line"], r["line_end"]))
+    files = {name: sorted(ls) for name, ls in files.items()}
+
+    songs, rejects = [], []
+    for name, ls in files.items():
+        good, bad = brute.parse_csv_text("".join(line + end for _, line, end in ls))
+        songs += [{"genre": f[1], "lyrics": f[6]} for f in good if len(f) >= 7]
+        rejects += [(name, *b) for b in bad]
+    assert sorted(map(tuple, jobs.read_songs_csv_rejects(spark, folder).collect())) == sorted(rejects)
+    top = jobs.csv_genre_top_word_by_frequency(spark, folder).collect()
+    assert sorted(map(tuple, top)) == sorted(brute.genre_top_word_by_frequency(songs))
+
+    parsed = [brute.parse_record(rec)[0] for _, _, _, rec, open_ in expected_merge(files) if not open_]
+    measured = [(-brute.word_count_trimmed(f[6]), brute.astrip(f[0])) for f in parsed if f and len(f) >= 7]
+    words, title = min(measured)
+    assert [tuple(r) for r in jobs.csv_longest_song_by_words(spark, folder).collect()] == [(title, -words)]

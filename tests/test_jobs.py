@@ -412,3 +412,19 @@ def test_normalize_songs(spark, data_dir, rows):
         for r in rows
     ]
     same(tables.normalize_songs(spark, data_dir), exp)
+
+
+def test_genre_feature_rate(spark, data_dir, rows):
+    songs, featured = Counter(), Counter()
+    for r in rows:
+        songs[brute.genre(r["genre"])] += 1
+        featured[brute.genre(r["genre"])] += bool(brute.feats(r["features"], "literal"))
+    same(features.genre_feature_rate(spark, data_dir), [(g, n, featured[g], featured[g] / n) for g, n in songs.items()])
+
+
+def test_artist_first_appearance(spark, data_dir, rows):
+    first = {}
+    for r in sorted(rows, key=lambda r: (r["scraped_at"], r["song_id"])):
+        if name := brute.uname(r["main_artist"]):
+            first.setdefault(name, (name, r["scraped_at"].date(), r["song_id"], r["title"]))
+    same(artists.artist_first_appearance(spark, data_dir), first.values())
