@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -42,34 +43,48 @@ PIECES = (
     "offset long, sequence_length long"
 )
 
-_PLAIN = re.compile("[A-Za-z]+")
+#: Letters whose composed form and lower case are single letters of the same range.
+_LETTERS = "[A-Za-zÀ-ÖØ-Þà-öø-þ]+"
+_PLAIN = re.compile(_LETTERS)
+#: Letters, then marks.  No apostrophe: some endings, like 've, are split off whole.
+_MARKED = re.compile(rf"({_LETTERS})([!-&(-/:-@\[-`{{-~]+)")
 
 
 class WordIds(dict):
     """Token ids of space-separated words, as little-endian 32-bit bytes.
 
     The vocabulary drops white space and never joins words, so a text's ids are
-    its words' ids in a row.  Words of plain letters need no normalising and no
-    splitting and go straight to the vocabulary's model.
+    its words' ids in a row.  Words of Latin letters need no normalising and no
+    splitting and go straight to the vocabulary's model.  Marks after a word are
+    always split off, so such a word's ids are those of its two parts.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {code: spell(chr(code))[0][0] for code in range(0xE0, 0xFF)}
 
     def __missing__(self, word: str) -> bytes:
         if _PLAIN.fullmatch(word):
-            ids = [t.id for t in self.model.tokenize(word.lower())]
+            out = self._packed([t.id for t in self.model.tokenize(word.lower().translate(self.spelling))])
+        elif marked := _MARKED.fullmatch(word):
+            out = self[marked[1]] + self[marked[2]]
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            out = self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = out = np.array(ids, "<u4").tobytes()
+        self[word] = out
         return out
 
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 

@@ -177,6 +177,17 @@ def test_packing_holds_every_token_once(spark, docs, texts, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_word_by_word_ids_equal_whole_text_ids():
+    """Short strings made up for the test, with accents, marks and special tokens' names."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    words, pick = packing.word_ids(path), random.Random(5)
+    parts = [*"éÀÞÿßö×÷\u0301\u0308abcXYZ'.,;:!?-_<|>&$5 \n\t世", "'ve", "<|endoftext|>"]
+    for _ in range(5_000):
+        text = "".join(pick.choices(parts, k=pick.randint(0, 12)))
+        expected = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == expected, text
+
+
 def test_word_base_line_and_proper_probabilities(docs, texts, empty):
     tokens = [(i, [*WORD.findall((t or "").translate(LOWER)), None]) for i, t in texts]
     held = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i, _ in texts}
