@@ -1,7 +1,10 @@
 """Streaming jobs run over a data folder: each reads song_records as a stream.
 
-Every job gets a fresh target and checkpoint under the shared work folder,
-processes everything available, stops, and returns the resulting table.
+Rows arrive in the order they landed, a quarter at a time.  Each job works through
+what is there, stops, and returns the resulting table.  It keeps its arrivals,
+table and checkpoint under ``base``: call it with the same folder again, and it
+resumes there and takes only what has landed since.  Without one it starts afresh
+under the shared work folder.
 """
 
 from __future__ import annotations
@@ -9,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songbook.session import work_path
-from songbook.sources.tables import default_stop_words, table_path
+from songbook.session import path_exists, work_path
+from songbook.sources.tables import default_stop_words, song_records
 from songbook.streaming import songs as S
+from songbook.streaming.arrivals import replay
 
 # Reference SQL (DuckDB): after the whole stream the songs table holds every record once.
 STREAM_INGEST_SONGS_SQL = "SELECT * FROM song_records"
@@ -24,70 +28,63 @@ FROM song_records WHERE landed_at > scraped_at + INTERVAL 24 HOUR
 """
 
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = work_path(spark, name)
-    return f"{base}/table", f"{base}/checkpoint"
+def _appended(spark: SparkSession, target: str, schema) -> DataFrame:
+    """An append-only table; it does not exist before any row has arrived."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(target)
 
 
-def _songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table as a stream, whether it is one file or a folder of part files.
-
-    A plain path must be a folder; a pattern, here one that fits only the table's
-    own name, may match either.
-    """
-    path = table_path(data_dir, "song_records")
-    return S.song_stream(spark, f"{path[:-1]}[{path[-1]}]")
-
-
-def stream_ingest_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_songs(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Append arriving song records to a songs table, exactly once."""
-    target, ckpt = _paths(spark, "stream_ingest_songs")
-    S.run(S.ingest_songs(_songs(spark, data_dir), target), ckpt)
-    return spark.read.schema(S.SONG_RECORDS_SCHEMA).parquet(target)
+    base = base or work_path(spark, "stream_ingest_songs")
+    replay(song_records(spark, data_dir), base, lambda songs: S.ingest_songs(songs, f"{base}/table"))
+    return _appended(spark, f"{base}/table", S.SONG_RECORDS_SCHEMA)
 
 
-def stream_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_songs(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Divert records landing more than a day after scraping to a late table."""
-    target, ckpt = _paths(spark, "stream_late_songs")
-    S.run(S.divert_late_songs(_songs(spark, data_dir), target), ckpt)
-    return spark.read.schema(
-        "song_id bigint, scraped_at timestamp_ntz, landed_at timestamp_ntz, delay_seconds bigint"
-    ).parquet(target)
+    base = base or work_path(spark, "stream_late_songs")
+    replay(song_records(spark, data_dir), base, lambda songs: S.divert_late_songs(songs, f"{base}/table"))
+    schema = "song_id bigint, scraped_at timestamp_ntz, landed_at timestamp_ntz, delay_seconds bigint"
+    return _appended(spark, f"{base}/table", schema)
+
 
+def _running(spark: SparkSession, data_dir: str, base: str, aggregate, keys: list[str], schema: str) -> DataFrame:
+    """Keep a running aggregate over the arriving songs; return its current rows."""
+    replay(song_records(spark, data_dir), base, lambda songs: S.update_log(aggregate(songs), f"{base}/table", keys))
+    return S.current(spark, f"{base}/table", keys, schema)
 
-def stream_main_artist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stream_main_artist_counts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Running song counts per main artist."""
-    target, ckpt = _paths(spark, "stream_main_artist_counts")
-    S.run(S.update_log(S.main_artist_counts(_songs(spark, data_dir)), target), ckpt)
-    out = S.current(spark, target, ["artist"], "artist string, n bigint")
-    return out.select("artist", F.col("n").cast("bigint"))
+    base = base or work_path(spark, "stream_main_artist_counts")
+    return _running(spark, data_dir, base, S.main_artist_counts, ["artist"], "artist string, n bigint")
 
 
-def stream_genre_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_genre_word_counts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Running five-letter word counts per genre ('verse' dropped)."""
-    target, ckpt = _paths(spark, "stream_genre_word_counts")
+    base = base or work_path(spark, "stream_genre_word_counts")
     stop = default_stop_words(spark, data_dir)
-    S.run(S.update_log(S.genre_word_counts(_songs(spark, data_dir), stop), target), ckpt)
-    out = S.current(spark, target, ["genre", "word"], "genre string, word string, n bigint")
-    return out.select("genre", "word", F.col("n").cast("bigint"))
+    schema = "genre string, word string, n bigint"
+    return _running(spark, data_dir, base, lambda songs: S.genre_word_counts(songs, stop), ["genre", "word"], schema)
 
 
-def stream_daily_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_genre_counts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Songs per genre in daily scrape-time windows, late arrivals included."""
-    target, ckpt = _paths(spark, "stream_daily_genre_counts")
-    S.run(S.update_log(S.daily_genre_counts(_songs(spark, data_dir)), target), ckpt)
-    out = S.current(
-        spark,
-        target,
-        ["window_start", "genre"],
-        "window_start timestamp_ntz, genre string, window_end timestamp_ntz, songs bigint",
+    base = base or work_path(spark, "stream_daily_genre_counts")
+    schema = "window_start timestamp_ntz, genre string, window_end timestamp_ntz, songs bigint"
+    out = _running(spark, data_dir, base, S.daily_genre_counts, ["window_start", "genre"], schema)
+    return out.select("window_start", "window_end", "genre", "songs")
+
+
+def stream_top_artists_by_role(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Leading main, featured and overall artist, kept current as records arrive."""
+    base = base or work_path(spark, "stream_top_artists_by_role")
+    replay(
+        song_records(spark, data_dir),
+        base,
+        lambda songs: S.leader_log(S.role_credit_counts(songs), f"{base}/table"),
     )
-    return out.select("window_start", "window_end", "genre", F.col("songs").cast("bigint"))
-
-
-def stream_top_artists_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leading main, featured and overall artist over the arriving records."""
-    target, ckpt = _paths(spark, "stream_top_artists_by_role")
-    S.run(S.update_log(S.role_credit_counts(_songs(spark, data_dir)), target), ckpt)
-    counts = S.current(spark, target, ["role", "artist"], "role string, artist string, n bigint")
-    return S.role_leaders(counts).select("role", "artist", F.col("n").cast("bigint"))
+    leaders = _appended(spark, f"{base}/table", "role string, artist string, n bigint")
+    return S.role_leaders(leaders).select("role", "artist", "n")

@@ -81,6 +81,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder on its own filesystem; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
+    return [status.getPath().getName() for status in found]
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder within its filesystem, making the target's parent first."""
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    files = old.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(new.getParent())
+    if not files.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 _shipped: set[str] = set()
 
 

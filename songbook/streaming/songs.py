@@ -7,8 +7,9 @@ restarted query resumes where it stopped.  Sinks are exactly-once:
   micro-batch land once;
 * running aggregates run in update mode; ``foreachBatch`` writes the rows a
   batch changed into a folder keyed by the batch id, by overwrite, so a
-  replayed batch rewrites the same folder.  The current table is the newest
-  row per key over all batch folders.
+  replayed batch rewrites the same folder.  Every so many batches a folder
+  holds the whole table instead, so that the current table is the newest row
+  per key from the last such folder on, and older folders are no longer read.
 """
 
 from __future__ import annotations
@@ -22,11 +23,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from songbook.functions.text import drop_words, normal_genre, unicode_name, word_tokens
 from songbook.operators.credits import credit_array
 from songbook.operators.ranking import leader_per_group
-from songbook.session import path_exists
+from songbook.session import folder_names
 from songbook.sources.tables import SONG_RECORDS_SCHEMA
 
 BATCH_COLUMN = "_batch_id"
 
+# An update log holds its whole table again after this many batches.
+WHOLE_EVERY = 20
+
 # Rows may arrive up to 21 days after they were scraped; the watermark keeps
 # a day more so that no such row is late for its daily window.
 LATE_ARRIVAL_WATERMARK = "22 days"
@@ -81,25 +85,39 @@ def divert_late_songs(stream: DataFrame, target: str) -> DataStreamWriter:
 # --- running aggregates -----------------------------------------------------
 
 
-def update_log(aggregate: DataFrame, target: str) -> DataStreamWriter:
-    """Write each batch's changed aggregate rows under ``target/_batch_id=N``."""
+def update_log(aggregate: DataFrame, target: str, keys: list[str], whole_every: int = WHOLE_EVERY) -> DataStreamWriter:
+    """Write each batch's changed aggregate rows under ``target/_batch_id=N``.
+
+    Every ``whole_every``-th batch writes the newest row of every key.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % whole_every == 0:
+            earlier = batch.sparkSession.read.parquet(target)
+            earlier = earlier.where(F.col(BATCH_COLUMN).between(batch_id - whole_every, batch_id - 1))
+            batch = _newest(earlier.unionByName(batch.withColumn(BATCH_COLUMN, F.lit(batch_id))), keys)
         batch.write.mode("overwrite").parquet(os.path.join(target, f"{BATCH_COLUMN}={batch_id}"))
 
     return aggregate.writeStream.outputMode("update").foreachBatch(write_batch)
 
 
-def current(spark: SparkSession, target: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest row per key over all batch folders of an update log."""
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(target)
+def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN))
     return log.groupBy(*keys).agg(newest.alias("_r")).select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values])
 
 
+def current(
+    spark: SparkSession, target: str, keys: list[str], schema: str, whole_every: int = WHOLE_EVERY
+) -> DataFrame:
+    """The newest row per key of an update log, read from its last whole batch on."""
+    batches = [int(n.split("=")[1]) for n in folder_names(spark, target) if n.startswith(f"{BATCH_COLUMN}=")]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    whole = max(batches) // whole_every * whole_every
+    return _newest(spark.read.parquet(target).where(F.col(BATCH_COLUMN) >= whole), keys)
+
+
 def main_artist_counts(stream: DataFrame) -> DataFrame:
     return (
         stream.select(unicode_name("main_artist").alias("artist"))
@@ -172,3 +190,16 @@ def role_credit_counts(stream: DataFrame) -> DataFrame:
 
 def role_leaders(counts: DataFrame) -> DataFrame:
     return leader_per_group(counts, ["role"], "n", "artist")
+
+
+def leader_log(counts: DataFrame, target: str) -> DataStreamWriter:
+    """Write the leading artist per role among the rows that each batch changed.
+
+    Counts only grow, so an artist can take the lead only in a batch that changed
+    its count.  The leader so far is therefore the leader of this small log.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        role_leaders(batch).write.mode("overwrite").parquet(os.path.join(target, f"{BATCH_COLUMN}={batch_id}"))
+
+    return counts.writeStream.outputMode("update").foreachBatch(write_batch)

@@ -87,7 +87,7 @@ def test_running_counts_survive_restart_and_replay(spark, staged, tmp_path):
 
     def once():
         stream = S.song_stream(spark, inbox, max_files_per_trigger=1)
-        S.run(S.update_log(S.main_artist_counts(stream), target), ckpt)
+        S.run(S.update_log(S.main_artist_counts(stream), target, ["artist"], whole_every=2), ckpt)
 
     once()
     for f in files[1:]:
@@ -95,7 +95,7 @@ def test_running_counts_survive_restart_and_replay(spark, staged, tmp_path):
     once()
     _forget_last_commit(ckpt)
     once()
-    got = sorted(map(tuple, S.current(spark, target, ["artist"], "artist string, n bigint").collect()))
+    got = sorted(map(tuple, S.current(spark, target, ["artist"], "artist string, n bigint", 2).collect()))
     assert got == sorted(brute.main_counts(rows).items())
 
 
@@ -161,3 +161,25 @@ def test_tables_stored_as_folders_stream_like_files(spark, staged, odd_dir, tmp_
         assert sorted(map(tuple, streams.stream_main_artist_counts(spark, folder).collect())) == sorted(
             brute.main_counts(rows).items()
         )
+
+
+@pytest.mark.parametrize(
+    "job, expected",
+    [
+        (streams.stream_ingest_songs, lambda rows: [tuple(r.values()) for r in rows]),
+        (streams.stream_main_artist_counts, lambda rows: brute.main_counts(rows).items()),
+        (streams.stream_top_artists_by_role, lambda rows: brute.top_by_role(rows, "literal")),
+    ],
+)
+def test_jobs_resume_in_their_own_folder(spark, staged, tmp_path, job, expected):
+    """The table grows between calls; each call takes only what has landed since."""
+    rows, files = staged
+    table = tmp_path / "song_records.parquet"
+    table.mkdir()
+    base = str(tmp_path / "progress")
+    for delivered in (files[:2], files[2:], []):
+        for f in delivered:
+            os.link(f, table / os.path.basename(f))
+        result = _bag(job(spark, str(tmp_path), base))
+    assert result == Counter(map(tuple, expected(rows)))
+    assert len(os.listdir(f"{base}/inbox")) >= 3
