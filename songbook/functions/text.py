@@ -149,8 +149,3 @@ def drop_words(tokens: Column, stop_words: list[str]) -> Column:
     if not stop_words:
         return tokens
     return F.filter(tokens, lambda w: ~w.isin(*stop_words))
-
-
-def word_set(lyrics: Column | str) -> Column:
-    """Distinct words of the lower-cased lyrics, sorted."""
-    return F.array_sort(F.array_distinct(words(F.lower(or_empty(lyrics)))))

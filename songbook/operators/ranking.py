@@ -71,11 +71,3 @@ def leader_per_group(
         .agg(best.alias("_best"))
         .select(*group, F.col("_best.key").alias(key), F.col("_best.metric").alias(metric))
     )
-
-
-def global_leader(df: DataFrame, metric: str, key: str) -> DataFrame:
-    """One row always: the winning key and metric, both NULL on empty input."""
-    best = F.min_by(F.struct(F.col(key).alias("key"), F.col(metric).alias("metric")), rank_key(metric, key))
-    return df.agg(best.alias("_best")).select(
-        F.col("_best.key").alias(key), F.col("_best.metric").alias(metric)
-    )

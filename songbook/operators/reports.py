@@ -23,9 +23,6 @@ def write_report(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     return report
 
 
-def count_line(label: str, value) -> F.Column:
-    return F.format_string(f"{label}: %d", value)
-
 
 def total_line(n_rows: DataFrame) -> DataFrame:
     """Line 1 of a report: the total number of records processed."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songbook.session import ship_by_value
@@ -22,6 +22,10 @@ BANDS = 20
 ROWS = 5
 SEED = 20260101
 
+#: Similarities this close count as equal.
+TIE = 1e-12
+TERMS_AT_ONCE = 4096
+
 _rng = np.random.default_rng(SEED)
 _MULT = (_rng.integers(1, 2**63 - 1, size=BANDS * ROWS, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1))
 _ADD = _rng.integers(0, 2**63 - 1, size=BANDS * ROWS, dtype=np.int64).astype(np.uint64)
@@ -44,7 +48,6 @@ def _signatures(hashes: pd.Series) -> pd.Series:
 ship_by_value(__name__)
 
 
-
 def minhash(hashes) -> F.Column:
     """MinHash signature column of an array<bigint> column of word hashes."""
     return F.pandas_udf(_signatures, "array<bigint>")(hashes)
@@ -61,73 +64,104 @@ def band_buckets(signature) -> F.Column:
 def near_copy_pairs(word_sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs (song_a < song_b) with Jaccard >= threshold of their word sets.
 
-    Input: (song_id, words) with ``words`` a distinct array.
+    Input: (song_id, words) with ``words`` a distinct array.  Songs with the same
+    words are compared as one, so that many copies of a song do not meet in every
+    band; their pairs are added back at the end.
     """
-    sets = word_sets.select("song_id", "words")
-    signed = sets.select(
-        "song_id", minhash(F.transform("words", lambda w: F.xxhash64(w))).alias("sig")
+    sets = word_sets.select("song_id", F.array_sort("words").alias("words"))
+    firsts = sets.groupBy("words").agg(F.min("song_id").alias("first"))
+    members = sets.join(firsts, "words").select("song_id", "first")
+    unequal = _unequal_pairs(firsts.select(F.col("first").alias("song_id"), "words"), threshold)
+    same = firsts.select(F.col("first").alias("first_a"), F.col("first").alias("first_b"), F.lit(1.0).alias("jaccard"))
+    a = members.select(F.col("song_id").alias("a"), F.col("first").alias("first_a"))
+    b = members.select(F.col("song_id").alias("b"), F.col("first").alias("first_b"))
+    pairs = unequal.unionByName(same).join(a, "first_a").join(b, "first_b")
+    return pairs.where((F.col("first_a") != F.col("first_b")) | (F.col("a") < F.col("b"))).select(
+        F.least("a", "b").alias("song_a"), F.greatest("a", "b").alias("song_b"), "jaccard"
     )
+
+
+def _unequal_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """(first_a, first_b, jaccard) of similar sets among sets that all differ."""
+    signed = sets.select("song_id", minhash(F.transform("words", lambda w: F.xxhash64(w))).alias("sig"))
     buckets = signed.select("song_id", F.explode(band_buckets(F.col("sig"))).alias("bucket"))
     candidates = (
         buckets.alias("l")
         .join(buckets.alias("r"), "bucket")
         .where(F.col("l.song_id") < F.col("r.song_id"))
-        .select(F.col("l.song_id").alias("song_a"), F.col("r.song_id").alias("song_b"))
+        .select(F.col("l.song_id").alias("first_a"), F.col("r.song_id").alias("first_b"))
         .distinct()
     )
-    a = sets.select(F.col("song_id").alias("song_a"), F.col("words").alias("wa"))
-    b = sets.select(F.col("song_id").alias("song_b"), F.col("words").alias("wb"))
+    a = sets.select(F.col("song_id").alias("first_a"), F.col("words").alias("wa"))
+    b = sets.select(F.col("song_id").alias("first_b"), F.col("words").alias("wb"))
     inter = F.size(F.array_intersect("wa", "wb"))
     union = F.size("wa") + F.size("wb") - inter
-    scored = candidates.join(a, "song_a").join(b, "song_b").select(
-        "song_a", "song_b", (inter / union).cast("double").alias("jaccard")
-    )
-    return scored.where(F.col("jaccard") >= threshold)
-
-
-def cosine_neighbours(vectors: DataFrame, k: int) -> DataFrame:
+    scored = candidates.join(a, "first_a").join(b, "first_b")
+    return scored.select("first_a", "first_b", (inter / union).alias("jaccard")).where(F.col("jaccard") >= threshold)
+
+
+def _in_tie_order(similarity: np.ndarray, names: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the first k by falling similarity; near-equal ones go by name."""
+    order = np.argsort(-similarity, kind="stable")
+    tie = np.cumsum(np.diff(similarity[order], prepend=similarity[order[:1]]) < -TIE)
+    # Only ties that reach into the first k matter.
+    head = order[: np.searchsorted(tie, tie[min(k, len(tie)) - 1], "right")]
+    return head[np.lexsort((names[head], tie[: len(head)]))][:k]
+
+
+def _block_neighbours(k: int):
+    """The k nearest keys of one block for each key of another, by dense products of term slices."""
+
+    def neighbours(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        keys, rows = np.unique(left["key"].to_numpy(str), return_inverse=True)
+        others, columns = np.unique(right["key"].to_numpy(str), return_inverse=True)
+        terms, term = np.unique(np.concatenate([left["term"], right["term"]]).astype(str), return_inverse=True)
+        sides = []
+        for part, at, size in ((left, rows, len(keys)), (right, columns, len(others))):
+            own, term = term[: len(part)], term[len(part) :]
+            order = np.argsort(own, kind="stable")
+            sides.append((own[order], at[order], part["x"].to_numpy()[order], size))
+        dots = np.zeros((len(keys), len(others)))
+        for start in range(0, len(terms), TERMS_AT_ONCE):
+            slices = []
+            for own, at, x, size in sides:
+                lo, hi = np.searchsorted(own, [start, start + TERMS_AT_ONCE])
+                dense = np.zeros((size, TERMS_AT_ONCE))
+                dense[at[lo:hi], own[lo:hi] - start] = x[lo:hi]
+                slices.append(dense)
+            dots += slices[0] @ slices[1].T
+        out = []
+        for key, similarity in zip(keys, dots, strict=True):
+            rest = np.flatnonzero(others != key)
+            if len(rest):
+                best = rest[_in_tie_order(similarity[rest], others[rest], k)]
+                out += [(key, others[i], similarity[i]) for i in best]
+        return pd.DataFrame(out, columns=["key", "other", "similarity"])
+
+    return neighbours
+
+
+def cosine_neighbours(vectors: DataFrame, k: int, block: int = 1000) -> DataFrame:
     """For each key, the k others with the highest cosine similarity.
 
-    Input: (key, term, weight) sparse vectors.  Dot products of unit vectors
-    come from a join on the term with map-side partial sums per pair; keys
-    with fewer than k positive neighbours are filled with zero-similarity
-    keys in name order.  Output: (key, rank, other, similarity).
+    Input: (key, term, weight) sparse vectors.  Keys are dealt into blocks of
+    about ``block``.  One task multiplies two blocks and keeps k neighbours per
+    key, so a term that all keys share costs no more than its share of a matrix
+    product and no pairs are shuffled.  Similarities within 1e-12 of each other
+    are ties and go by name.  Output: (key, rank, other, similarity).
     """
-    from pyspark.sql import Window
-
     norms = vectors.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    unit = vectors.join(norms, "key").select("key", "term", (F.col("weight") / F.col("norm")).alias("x"))
-    dots = (
-        unit.alias("a")
-        .join(unit.alias("b"), "term")
-        .where(F.col("a.key") != F.col("b.key"))
-        .groupBy(F.col("a.key").alias("key"), F.col("b.key").alias("other"))
-        .agg(F.sum(F.col("a.x") * F.col("b.x")).alias("similarity"))
-    )
-    order = [F.round("similarity", 12).desc(), F.col("other").asc()]
-    best = dots.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*order))).where(
-        F.col("rank") <= k
-    )
-    keys = norms.select("key")
-    # The smallest names, enough to fill any key's list with zero-similarity others.
-    smallest = [r.key for r in keys.orderBy("key").limit(2 * k + 1).collect()]
-    positives = best.groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("rank"), F.col("other"), F.col("similarity")))).alias("pos")
-    )
-    filled = keys.join(positives, "key", "left").select(
-        "key", F.coalesce("pos", F.array().cast("array<struct<rank:int,other:string,similarity:double>>")).alias("pos")
-    )
-    names = F.array(*[F.lit(n) for n in smallest]) if smallest else F.array().cast("array<string>")
-    taken = F.transform("pos", lambda p: p["other"])
-    zeros = F.filter(names, lambda n: (n != F.col("key")) & ~F.array_contains(taken, n))
-    merged = F.concat(
-        F.transform("pos", lambda p: F.struct(p["other"].alias("other"), p["similarity"].alias("similarity"))),
-        F.transform(zeros, lambda n: F.struct(n.alias("other"), F.lit(0.0).alias("similarity"))),
-    )
-    top = F.slice(merged, 1, k)
-    return filled.select("key", F.posexplode(top).alias("pos0", "p")).select(
-        "key",
-        (F.col("pos0") + 1).cast("int").alias("rank"),
-        F.col("p.other").alias("other"),
-        F.col("p.similarity").cast("double").alias("similarity"),
+    blocks = max(1, -(-norms.count() // block))
+    unit = vectors.join(norms, "key").select(
+        "key", "term", (F.col("weight") / F.col("norm")).alias("x"), F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("own")
     )
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))
+    values = [F.col(c).alias(c) for c in ("key", "term", "x")]
+    left = unit.select(*values, F.col("own").alias("l"), every.alias("r")).groupBy("l", "r")
+    right = unit.select(*values, every.alias("l"), F.col("own").alias("r")).groupBy("l", "r")
+    near = left.cogroup(right).applyInPandas(_block_neighbours(k), "key string, other string, similarity double")
+    falling = Window.partitionBy("key").orderBy(F.desc("similarity"), "other")
+    drop = F.lag("similarity").over(falling) - F.col("similarity") > TIE
+    tied = near.withColumn("drop", F.coalesce(drop, F.lit(False)).cast("int")).withColumn("tie", F.sum("drop").over(falling))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("tie", "other"))
+    return tied.select("key", rank.alias("rank"), "other", "similarity").where(F.col("rank") <= k)

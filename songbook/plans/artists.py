@@ -14,7 +14,6 @@ from songbook.functions.text import UNICODE_WS, normal_genre, sql_trim_set, unic
 from songbook.operators import credits as C
 from songbook.operators.once import computed_once
 from songbook.operators.ranking import (
-    global_leader,
     leader_per_group,
     top_k,
     top_k_per_group,
@@ -436,7 +435,6 @@ __all__ = [
     "co_featured_pairs",
     "artist_collaborator_counts",
     "self_credited_songs",
-    "global_leader",
 ]
 
 

@@ -62,7 +62,7 @@ def _report(scored: DataFrame, path: str) -> None:
 
 def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the genre of held-out songs from lyrics alone."""
-    songs = latest_songs(song_records(spark, data_dir))
+    songs = latest_songs(song_records(spark, data_dir).select("song_id", "scraped_at", "lyrics", "genre"))
     known = genre_list(spark, data_dir).select(F.col("genre").alias("label"))
     songs = songs.withColumn("_g", normal_genre("genre")).join(
         known.withColumnRenamed("label", "_g").withColumn("label", F.col("_g")), "_g", "left"
@@ -78,15 +78,13 @@ def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of held-out songs and of songs lacking one."""
-    songs = latest_songs(song_records(spark, data_dir)).withColumn("label", F.col("language"))
+    songs = latest_songs(
+        song_records(spark, data_dir).select("song_id", "scraped_at", "lyrics", F.col("language").alias("label"))
+    )
     held = F.col("song_id") % HOLD_OUT_MOD == 0
     train = songs.where(~held & F.col("label").isNotNull()).select("song_id", "lyrics", "label")
     test = songs.where(held | F.col("label").isNull()).select("song_id", "lyrics", "label")
     base = work_path(spark, "language_classifier")
     scored = train_and_predict(train, test, "naive_bayes").persist()
-    _report(scored.join(songs.where(held).select("song_id"), "song_id", "left_semi"), f"{base}/metrics")
+    _report(scored.where(held), f"{base}/metrics")
     return scored.select("song_id", F.col("predicted").alias("predicted_language"))
-
-
-def held_out_accuracy(spark: SparkSession, metrics_path: str) -> float:
-    return spark.read.parquet(metrics_path).first().accuracy

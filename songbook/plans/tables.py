@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from songbook.functions.text import (
     unicode_name,
 )
 from songbook.session import work_path
-from songbook.sources.tables import SONG_COLUMNS, song_records
+from songbook.sources.tables import SONG_COLUMNS, song_records, wall_clock
 
 # Reference SQL (DuckDB): the number of records before any filter.
 COUNT_RECORDS_SQL = "SELECT CAST(count(*) AS BIGINT) AS n FROM song_records"
@@ -121,20 +123,15 @@ def merge_latest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
 def latest_song_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge song_records into a current-songs table month by month of arrival.
 
-    Each merge writes a new version of the target table to the shared work
-    folder, which also cuts the lineage between batches.
+    A batch reads only the rows that landed in its month and writes its newest
+    version of each song to its own folder; merging it again rewrites that folder
+    alone.  Versions from different batches are settled when the table is read.
     """
-    songs = song_records(spark, data_dir).withColumn(
-        "_batch", F.date_trunc("month", F.col("landed_at"))
-    )
-    batches = [r._batch for r in songs.select("_batch").distinct().orderBy("_batch").collect()]
-    base = work_path(spark, "current_songs")
-    target = None
-    for i, b in enumerate(batches):
-        batch = songs.where(F.col("_batch") == F.lit(b)).drop("_batch")
-        path = f"{base}/v{i:05d}"
-        merge_latest(target, batch).write.parquet(path)
-        target = spark.read.parquet(path)
-    if target is None:
-        return song_records(spark, data_dir).where(F.lit(False))
-    return target
+    songs = song_records(spark, data_dir)
+    months = songs.select(F.trunc("landed_at", "month").alias("start")).distinct().collect()
+    table = work_path(spark, "current_songs")
+    for start in sorted(row.start for row in months):
+        end = (start + dt.timedelta(days=31)).replace(day=1)
+        batch = songs.where((F.col("landed_at") >= wall_clock(start)) & (F.col("landed_at") < wall_clock(end)))
+        merge_latest(None, batch).write.mode("overwrite").parquet(f"{table}/month={start:%Y%m}")
+    return merge_latest(None, spark.read.parquet(table)) if months else songs

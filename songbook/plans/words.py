@@ -228,8 +228,13 @@ def word_song_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_distinctive_words(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Per genre, the k words with the highest tf x ln(G / df) score."""
-    counts = genre_word_counts_of(spark, data_dir)
+    """Per genre, the k words with the highest tf x ln(G / df) score.
+
+    The counts are stored, so that the lyrics are read and split once for all figures.
+    """
+    path = work_path(spark, "genre_word_counts")
+    genre_word_counts_of(spark, data_dir).write.parquet(path)
+    counts = spark.read.parquet(path)
     totals = counts.groupBy("genre").agg(F.sum("n").alias("genre_tokens"))
     doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_genres = counts.select(F.count_distinct("genre")).scalar()

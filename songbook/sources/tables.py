@@ -7,9 +7,11 @@ scan; nothing is cached or collected.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SONG_RECORDS_SCHEMA = T.StructType(
@@ -51,7 +53,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one Parquet table of a data folder."""
+    """Scan one Parquet table of a data folder, or a table of the catalog schema of that name."""
+    if data_dir.isidentifier() and spark.catalog.databaseExists(data_dir):
+        return spark.table(f"{data_dir}.{name}")
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -72,6 +76,11 @@ def check_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[field.name for field in schema.fields])
 
 
+def wall_clock(value: dt.date) -> Column:
+    """A date or time as a literal without time zone, so that filters on stored times reach the scan."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
 def song_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song_records table with its declared schema, values unchanged."""
     return check_schema(read_table(spark, data_dir, "song_records"), SONG_RECORDS_SCHEMA)
@@ -94,9 +103,3 @@ def default_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     """Words of the 'default' stop list (a fixed, tiny dimension table)."""
     rows = stop_words(spark, data_dir).where("list_name = 'default'").select("word").collect()
     return sorted({r.word for r in rows})
-
-
-def vote_genres(spark: SparkSession, data_dir: str) -> list[str]:
-    """Genres voted on by default (a fixed, tiny dimension table)."""
-    rows = genre_list(spark, data_dir).where("vote_default").select("genre").collect()
-    return sorted({r.genre for r in rows})

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from songbook.session import folder_names, move_folder
+from songbook.sources.tables import wall_clock
 from songbook.streaming.songs import run, song_stream
 
 #: Inbox folders are named by their last landing time, so that names sort by time.
@@ -34,12 +35,12 @@ def land(records: DataFrame, base: str, period: str = "quarter") -> Iterator[str
     spark, at = records.sparkSession, F.col("landed_at")
     landed = folder_names(spark, f"{base}/inbox")
     last = dt.datetime.strptime(max(landed), _STAMP) if landed else None
-    fresh = records.where(at > F.lit(last)) if last else records
-    ends = fresh.groupBy(F.date_trunc(period, at)).agg(F.max(at).alias("end")).select("end").collect()
+    fresh = records.where(at > wall_clock(last)) if last else records
+    ends = fresh.groupBy(F.trunc(at, period)).agg(F.max(at).alias("end")).select("end").collect()
     for end in sorted(row.end for row in ends):
-        due = records.where(at <= F.lit(end))
+        due = records.where(at <= wall_clock(end))
         staged = f"{base}/staging/{uuid.uuid4().hex}"
-        (due.where(at > F.lit(last)) if last else due).write.parquet(staged)
+        (due.where(at > wall_clock(last)) if last else due).write.parquet(staged)
         move_folder(spark, staged, f"{base}/inbox/{end.strftime(_STAMP)}")
         last = end
         yield f"{base}/inbox"

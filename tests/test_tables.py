@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from song_rows import read_rows
 
 from songbook.plans import tables
-from songbook.sources.tables import SONG_COLUMNS, SchemaMismatch
+from songbook.sources.tables import SONG_COLUMNS, SchemaMismatch, wall_clock
 
 
 def test_read_fails_on_mistyped_or_missing_column(spark, built_dir, tmp_path):
@@ -42,3 +44,17 @@ def test_upsert_is_idempotent_and_order_free(spark, odd_dir):
         if r["song_id"] not in latest or r["scraped_at"] > latest[r["song_id"]]["scraped_at"]:
             latest[r["song_id"]] = r
     assert _bag(once) == sorted((tuple(r[c] for c in SONG_COLUMNS) for r in latest.values()), key=repr)
+
+
+def test_tables_of_a_catalog_schema(spark, built_dir):
+    """A schema's name stands in for a data folder."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS lyrics_site")
+    spark.sql("DROP TABLE IF EXISTS lyrics_site.song_records")
+    spark.sql(f"CREATE TABLE lyrics_site.song_records USING parquet LOCATION '{built_dir}/song_records.parquet'")
+    assert _bag(tables.read_songs_table(spark, "lyrics_site")) == _bag(tables.read_songs_table(spark, built_dir))
+
+
+def test_upsert_batches_read_only_their_month(spark, odd_dir):
+    songs = spark.read.parquet(f"{odd_dir}/song_records.parquet")
+    plan = songs.where(songs.landed_at >= wall_clock(dt.date(2026, 3, 1)))._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(landed_at,2026-03-01" in plan
