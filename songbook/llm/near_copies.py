@@ -36,6 +36,9 @@ PERCENT = 80
 BITS = 1024
 #: Documents per side of a tile.
 TILE = 4096
+#: Documents under one hash from which on more leaders are tried before comparing in pairs.
+CROWDED = 64
+NEW_LEADERS = 3
 
 
 def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -216,6 +219,38 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _labelled(rows: DataFrame, found: DataFrame) -> DataFrame:
+    return rows.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+
+
+def _with_other_leaders(crowded: DataFrame) -> DataFrame:
+    """Set documents beside leaders picked by hash from which they are still apart.
+
+    The first leader of a large group may itself be an odd copy that few others
+    resemble.  Without new leaders, all of them would have to be compared in pairs.
+    """
+    picks = [F.min_by(F.struct("doc", "n", "component"), F.xxhash64("doc", F.lit(i))) for i in range(NEW_LEADERS)]
+    leaders = crowded.groupBy("key").agg(F.array_distinct(F.array(*picks)).alias("leaders"))
+    leaders = leaders.select("key", F.explode("leaders").alias("leader"))
+    return crowded.join(leaders, "key").where(F.col("component") != F.col("leader.component"))
+
+
+def _like_leader(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents and leaders whose sizes and bitmaps allow enough similarity."""
+    alike = 100 * F.least("n", "leader.n") >= PERCENT * F.greatest("n", "leader.n")
+    pairs = rows.where(alike).select(
+        F.least("leader.doc", "doc").alias("a"), F.greatest("leader.doc", "doc").alias("b")
+    )
+    sides = [marks.select(*[F.col(c).alias(f"{c}_{x}") for c in ("doc", "n", "bits")]) for x in ("a", "b")]
+    return (
+        pairs.distinct()
+        .join(sides[0], F.col("a") == F.col("doc_a"))
+        .join(sides[1], F.col("b") == F.col("doc_b"))
+        .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "bits_a", "bits_b")
+        .mapInArrow(may_match, "a long, b long")
+    )
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -241,23 +276,19 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     shared = stored(
         keys.withColumn("size", F.count("doc").over(Window.partitionBy("key"))).where(F.col("size") > 1), "shared_hashes"
     )
-    leaders = shared.groupBy("key").agg(F.min(F.struct("doc", "n")).alias("leader"))
-    alike = 100 * F.least("n", "leader.n") >= PERCENT * F.greatest("n", "leader.n")
-    suggested = shared.join(leaders, "key").where((F.col("doc") != F.col("leader.doc")) & alike)
-    suggested = suggested.select(F.col("leader.doc").alias("a"), F.col("doc").alias("b")).distinct()
     marks = chosen.select("doc", "n", "bits").dropDuplicates(["doc"])
-    bounded = (
-        suggested.join(marks.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a")), "a")
-        .join(marks.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b")), "b")
-        .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "bits_a", "bits_b")
-        .mapInArrow(may_match, "a long, b long")
-    )
+    leaders = shared.groupBy("key").agg(F.min(F.struct("doc", "n")).alias("leader"))
+    bounded = _like_leader(shared.join(leaders, "key").where(F.col("doc") != F.col("leader.doc")), marks)
     links = _confirmed(docs, bounded)
     found = components(links)
 
-    labelled = shared.join(found, "doc", "left").withColumn(
-        "component", F.coalesce("component", "doc")
-    )
+    crowded = _labelled(shared.where(F.col("size") >= CROWDED), found)
+    more = _confirmed(docs, _like_leader(_with_other_leaders(crowded), marks))
+    if not more.isEmpty():
+        links = links.unionByName(more)
+        found = components(links)
+
+    labelled = _labelled(shared, found)
     apart = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     open_keys = apart.where(F.col("x") != F.col("y")).select("key")
     sides = F.ceil(F.col("size") / TILE).cast("int")

@@ -121,6 +121,7 @@ def test_near_copy_groups(docs, texts, empty):
 def test_families_apart_are_joined_through_tiles(spark, monkeypatch):
     """A chain in which each text resembles only its neighbours, with tiny tiles."""
     monkeypatch.setattr(near_copies, "TILE", 3)
+    monkeypatch.setattr(near_copies, "CROWDED", 2)
     words = [f"w{i}" for i in range(400)]
     chain = [" ".join(words[k * 10 : k * 10 + 200]) for k in range(12)]
     order = random.Random(1).sample(range(12), 12)
