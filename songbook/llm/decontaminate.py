@@ -81,15 +81,16 @@ class ItemIndex:
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.keys >> np.uint64(64 - FILTER_BITS)] = True
 
-    def alignments(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(item number, where it would begin in data) for all shared keys."""
+    def alignments(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(probe number, item number, where the item would begin in data) for all shared keys."""
         keys = walk_keys(data, starts)
         row, probe = np.nonzero(self.filter[keys >> np.uint64(64 - FILTER_BITS)])
         wanted = keys[row, probe]
         low, high = np.searchsorted(self.keys, wanted), np.searchsorted(self.keys, wanted, "right")
         n = high - low
         entry = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
-        return self.owner[entry], np.repeat(starts[probe], n) - self.offset[entry]
+        probe = np.repeat(probe, n)
+        return probe, self.owner[entry], starts[probe] - self.offset[entry]
 
 
 def edit_distance_within(pattern: str, text: str) -> int:
@@ -165,10 +166,10 @@ def _matches(index: ItemIndex, texts: list[bytes], max_edits: float, stride: int
     probes = np.maximum(lengths - REACH, 0) // stride + (lengths > 0)
     owner = np.repeat(np.arange(len(texts)), probes)
     at = starts[owner] + (np.arange(probes.sum()) - np.repeat(np.cumsum(probes) - probes, probes)) * stride
-    item, begin = index.alignments(data, at)
-    doc = np.searchsorted(starts, np.maximum(begin, starts[0]) if len(starts) else begin, "right") - 1
-    # Probes of one copy agree on where it begins, give or take its edits.
-    aligned = np.unique(np.stack((doc, item, begin // 16)), axis=1).T.tolist()
+    probe, item, begin = index.alignments(data, at)
+    # Probes of one copy agree on where it begins, give or take its edits.  An item
+    # whose first characters are gone may begin before its text does.
+    aligned = np.unique(np.stack((owner[probe], item, begin // 16)), axis=1).T.tolist()
     best: dict[tuple[int, int], int] = {}
     for d, i, place in aligned:
         item_id, text = index.items[i]

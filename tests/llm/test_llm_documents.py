@@ -233,6 +233,16 @@ def test_edited_benchmark_items_are_found(spark):
     assert len(found) >= 54
 
 
+def test_items_without_their_first_characters_are_found_at_the_start_of_any_text():
+    rng = random.Random(12)
+    items = [(i, _prose(rng, 20)) for i in range(60)]
+    index = decontaminate.ItemIndex(items)
+    for cut in (1, 3):
+        texts = [f"{text[cut:]} {_prose(rng, 60)}".encode() for _, text in items]
+        found = decontaminate._matches(index, texts, 0.2, 16)
+        assert sorted(found) == [(i, i, cut) for i, _ in items]
+
+
 def test_edit_distance():
     assert decontaminate.edit_distance_within("kitten", "a sitting cat") == 2
     assert decontaminate.edit_distance_within("abc", "xxabcxx") == 0
