@@ -236,13 +236,25 @@ def test_edited_benchmark_items_are_found(spark):
 def test_items_without_their_first_characters_are_found_at_the_start_of_any_text():
     rng = random.Random(12)
     items = [(i, _prose(rng, 20)) for i in range(60)]
-    index = decontaminate.ItemIndex(items)
+    (index,) = decontaminate.index_items(items)
     for cut in (1, 3):
         texts = [f"{text[cut:]} {_prose(rng, 60)}".encode() for _, text in items]
-        found = decontaminate._matches(index, texts, 0.2, 16)
+        found = decontaminate._matches(index, texts, 0.2)
         assert sorted(found) == [(i, i, cut) for i, _ in items]
 
 
+def test_exact_copies_of_short_items_are_found_at_every_position():
+    rng = random.Random(13)
+    items = [(n, "".join(rng.choices("abcdefghij ", k=n))) for n in [1, 3, 5, 9, *range(14, 100)]]
+    missed = []
+    for item_id, text in items:
+        texts = [b"#" * (32 + k) + text.encode() + b"#" * 40 for k in range(16)]
+        (index,) = decontaminate.index_items([(item_id, text)])
+        exact = {d for d, _, distance in decontaminate._matches(index, texts, 0.2) if distance == 0}
+        missed += [(item_id, k) for k in range(16) if k not in exact]
+    assert not missed
+
+
 def test_edit_distance():
     assert decontaminate.edit_distance_within("kitten", "a sitting cat") == 2
     assert decontaminate.edit_distance_within("abc", "xxabcxx") == 0
