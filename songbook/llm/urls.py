@@ -49,12 +49,13 @@ def url_path(url: Column) -> Column:
 def unwanted_hosts(page_urls: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
     """Compile a block list from a crawl: hosts whose names hold an unwanted word.
 
-    Returns (host, path) with path ``/``, which covers the whole site.
+    Returns (host, path) with an empty path, which covers the whole site, home
+    addresses without a path included.
     """
     host = url_host(F.col("url"))
     parts = F.split(host, "[.-]")
     unwanted = F.arrays_overlap(parts, F.array(*[F.lit(w) for w in words]))
-    return page_urls.where(unwanted).select(host.alias("host"), F.lit("/").alias("path")).distinct()
+    return page_urls.where(unwanted).select(host.alias("host"), F.lit("").alias("path")).distinct()
 
 
 def _bits(h: Column) -> Column:

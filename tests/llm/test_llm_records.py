@@ -19,6 +19,8 @@ URLS = [
     (9, "http://x.com/de/9"),
     (10, "http://spam-farm.net/"),
     (11, "ftp://x.com?u=http://x.com/de/"),
+    (12, "https://spam-farm.net"),
+    (13, "https://spam-farm.example.org?x=1"),
 ]
 
 
@@ -43,6 +45,8 @@ def test_url_verdicts(spark):
                 (9, "x.com", "/de/9", "com/de/", "block"),
                 (10, "spam-farm.net", "/", "", "block"),
                 (11, "x.com", "", "", "allow"),
+                (12, "spam-farm.net", "", "", "block"),
+                (13, "spam-farm.example.org", "", "", "block"),
             ]
         )
     assert urls.judge_urls(pages.limit(0), rules, urls.unwanted_hosts(pages)).count() == 0
