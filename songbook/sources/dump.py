@@ -189,6 +189,20 @@ def scan_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Data
     )
 
 
+def _in_open_tail() -> Column:
+    """Whether a scanned line belongs to a record still open at the end of its file."""
+    return (F.col("_file_end") == 1) & (F.col("record_no") == F.col("_file_records"))
+
+
+def closed_lines(scanned: DataFrame) -> DataFrame:
+    """Scanned lines without those of a record still open at the end of its file.
+
+    Such a record can be most of a file, so whoever has no use for it drops its
+    lines here, before they are joined.
+    """
+    return scanned.where(~_in_open_tail())
+
+
 def assemble(scanned: DataFrame, text: Column, sep: str) -> DataFrame:
     """Join the lines of every record in line order.
 
@@ -201,11 +215,10 @@ def assemble(scanned: DataFrame, text: Column, sep: str) -> DataFrame:
         ((F.col("_cs") == 1) & (F.col("record_no") == F.col("_base")))
         | ((F.col("_ce") == 1) & (F.col("record_no") == F.col("_base") + F.col("_starts")))
     )
-    open_tail = (F.col("_file_end") == 1) & (F.col("record_no") == F.col("_file_records"))
     pieces = (
         scanned.withColumn("_t", text)
         .withColumn("_cross", crossing)
-        .withColumn("_open", open_tail)
+        .withColumn("_open", _in_open_tail())
         .groupBy("file_name", "_chunk", "record_no")
         .agg(
             F.min("line_no").alias("first_line_no"),
@@ -238,25 +251,24 @@ def assemble(scanned: DataFrame, text: Column, sep: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def quote_balanced_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def quote_balanced_records(
+    lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, with_tail: bool = True
+) -> DataFrame:
     """Lines joined with LF until their '"' count is even, then stripped.
 
     Includes the buffer left open at the end of a file, flagged
-    ``open_at_end``; callers that follow the merger exactly drop it.
+    ``open_at_end``; callers that follow the merger exactly leave it out.
     """
     scanned = scan_lines(quote_parity_transitions(lines.select("file_name", "line_no", "line")), chunk_lines)
-    records = assemble(scanned, F.col("line"), "\n")
+    records = assemble(scanned if with_tail else closed_lines(scanned), F.col("line"), "\n")
     records = computed_once(records, record=strip_ascii(F.concat(F.col("text"), F.lit("\n"))))
     return records.select("file_name", "record_no", "first_line_no", "record", "open_at_end")
 
 
 def reassemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Emitted records per file: (file_name, record_no, first_line_no, record)."""
-    return (
-        quote_balanced_records(lines, chunk_lines)
-        .where(~F.col("open_at_end"))
-        .select("file_name", "record_no", "first_line_no", "record")
-    )
+    records = quote_balanced_records(lines, chunk_lines, with_tail=False)
+    return records.select("file_name", "record_no", "first_line_no", "record")
 
 
 def _unquote(field: Column) -> Column:
@@ -339,19 +351,22 @@ def parse_csv_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     scanned = scan_lines(
         csv_transitions(lines.select("file_name", "line_no", "line", "line_end")), chunk_lines
     )
-    records = assemble(scanned, F.concat(F.col("line"), F.col("line_end")), "")
-    text = F.regexp_replace(F.col("text"), r"(?:\r\n|\n|\r)\z", "")
-    # Blank lines outside quotes are empty records, which CSV skips.
-    records = computed_once(records, record=text).where(F.col("record") != "")
-    records = computed_once(records, _well_formed=F.col("record").rlike(CSV_RECORD_RE))
-    good = records.where(~F.col("open_at_end") & F.col("_well_formed"))
+
+    def records_of(scanned: DataFrame) -> DataFrame:
+        records = assemble(scanned, F.concat(F.col("line"), F.col("line_end")), "")
+        text = F.regexp_replace(F.col("text"), r"(?:\r\n|\n|\r)\z", "")
+        # Blank lines outside quotes are empty records, which CSV skips.
+        records = computed_once(records, record=text).where(F.col("record") != "")
+        return computed_once(records, _well_formed=F.col("record").rlike(CSV_RECORD_RE))
+
+    good = records_of(closed_lines(scanned)).where("_well_formed")
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(",(%s)" % CSV_FIELD_RE), 1)
     good = computed_once(good, _f=F.transform(fields, _unquote)).select(
         "file_name",
         *_song_columns(F.col("_f"), empty_as_null=True),
         F.size("_f").cast("int").alias("width"),
     )
-    bad = records.where(F.col("open_at_end") | ~F.col("_well_formed")).select(
+    bad = records_of(scanned).where(F.col("open_at_end") | ~F.col("_well_formed")).select(
         "file_name",
         "first_line_no",
         F.when(F.col("open_at_end"), F.col("text")).otherwise(F.col("record")).alias("record"),

@@ -86,6 +86,16 @@ def test_reassemble_built(spark, built_lines, chunk):
     assert sorted(map(tuple, got)) == sorted(exp)
 
 
+def test_open_tail_is_dropped_before_lines_are_joined(built_lines, monkeypatch):
+    joined, assemble = [], D.assemble
+    monkeypatch.setattr(D, "assemble", lambda scanned, *rest: joined.append(scanned) or assemble(scanned, *rest))
+    D.reassemble_records(built_lines, 2)
+    D.parse_csv_lines(built_lines, 2)
+    for scanned in joined[:2]:
+        assert scanned.where("line = 'line one' OR line LIKE '%Next%'").count() > 0
+        assert scanned.where("file_name = 'c.csv' AND line = 'still open'").count() == 0
+
+
 @pytest.mark.parametrize("chunk", [3, 7, 4096])
 def test_reassemble_tables(spark, odd_dir, sf001_dir, chunk):
     for d in (odd_dir, sf001_dir):
