@@ -3,7 +3,7 @@
 Equal strings lie next to each other in sorted order, so repeats are found by
 sorting suffixes.  Suffixes are compared through prefix polynomial hashes: binary
 search finds how far two of them agree, which takes a logarithmic number of steps,
-and the next byte decides.  Whatever the hashes call equal is checked byte by byte.
+and the next byte decides.  What counts as equal in sorting is checked byte by byte.
 
 Sorting every suffix of a corpus would move each byte hundreds of times.  Instead,
 every string of the wanted length is filed under its smallest 32-byte piece (by
@@ -13,7 +13,10 @@ hash), and equal strings are filed alike:
 * runs whose piece occurs once hold no repeats, and runs found twice hold only
   repeats;
 * the others, mostly at the edges of copied passages, have their text fetched, and
-  their suffixes are sorted together, piece by piece.
+  their suffixes are sorted together, piece by piece;
+* where a piece has too much text for one task, such as a licence line in many
+  surroundings, each of its strings becomes a row with a 128-bit hash instead, and
+  equal hashes are counted.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songbook.llm.strings import PrefixHash, join_texts, mixed, text_slices
@@ -31,8 +34,10 @@ from songbook.session import ship_package
 
 LENGTH = 400
 PIECE = 32
-#: Text of this many bytes is sorted together; one piece's runs always are.
+#: Text of this many bytes is sorted together; pieces with more have their strings counted.
 SORT_BYTES = 2_000_000
+#: A random number for each byte, which makes a second hash independent of the first.
+BYTE_VALUES = np.random.default_rng(21).integers(0, 1 << 63, 256, np.uint64)
 
 RUN = "doc_id long, text_hash long, first long, last long, piece long, region long"
 
@@ -103,6 +108,28 @@ def cut_regions(length: int):
     return cut
 
 
+def hash_strings(length: int):
+    """Task function: two hashes of every string in the runs listed with each document."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_slices(batches):
+            data, starts, _ = join_texts(texts, b"")
+            runs = [
+                (r["region"], start + r["first"], r["last"] - r["first"] + 1)
+                for start, wanted in zip(starts.tolist(), batch.column("wanted").to_pylist(), strict=True)
+                for r in wanted
+            ]
+            region, first, n = np.array(runs, np.int64).reshape(-1, 3).T
+            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            at = np.repeat(first, n) + place
+            hashes = [mixed(PrefixHash(values).of(at, at + length)) for values in (data, BYTE_VALUES[data])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (np.repeat(region, n), place, *hashes)], names=["region", "place", "hash", "check"]
+            )
+
+    return strings
+
+
 class SuffixSorter:
     """Order of chosen suffixes of a byte string by their first ``length`` bytes."""
 
@@ -226,6 +253,23 @@ def remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _counted_repeats(texts: DataFrame, length: int) -> DataFrame:
+    """What ``sort_regions`` returns, from counts of equal hashes; no group's text meets in one task."""
+    strings = stored(
+        texts.mapInArrow(hash_strings(length), "region long, place long, hash long, check long"), "string_hashes"
+    )
+    repeated = strings.groupBy("hash", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = strings.join(repeated, ["hash", "check"], "left_semi").select("region", "place").distinct()
+    # Neighbouring places keep the same distance from their rank.
+    rank = F.row_number().over(Window.partitionBy("region").orderBy("place"))
+    return (
+        found.withColumn("group", F.col("place") - rank)
+        .groupBy("region", "group")
+        .agg(F.min("place").alias("low"), F.max("place").alias("high"))
+        .drop("group")
+    )
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts elsewhere.
 
@@ -244,26 +288,34 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_hash", "first", "last")).alias("example")
     )
     regions = stored(regions, "text_regions")
-    mixed_pieces = (
+    size = F.sum(F.col("example.last") - F.col("example.first") + length)
+    mixed_pieces = stored(
         regions.groupBy("piece")
-        .agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
+        .agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"), size.alias("size"))
         .where((F.col("kinds") > 1) & (F.col("least") == 1))
-        .select("piece")
-    )
-    wanted = (
-        regions.join(mixed_pieces, "piece")
-        .groupBy(F.col("example.doc_id").alias("id"), F.col("example.text_hash").alias("hash"))
-        .agg(F.collect_list(F.struct("piece", "region", "example.first", "example.last")).alias("wanted"))
+        .select("piece", (F.col("size") > SORT_BYTES).alias("large")),
+        "mixed_pieces",
     )
     same_text = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+
+    def texts_with_runs(pieces: DataFrame) -> DataFrame:
+        wanted = (
+            regions.join(pieces.select("piece"), "piece")
+            .groupBy(F.col("example.doc_id").alias("id"), F.col("example.text_hash").alias("hash"))
+            .agg(F.collect_list(F.struct("piece", "region", "example.first", "example.last")).alias("wanted"))
+        )
+        return texts.join(wanted, same_text).select("text", "wanted")
+
     edges = (
-        texts.join(wanted, same_text)
-        .select("text", "wanted")
+        texts_with_runs(mixed_pieces.where(~F.col("large")))
         .mapInArrow(cut_regions(length), "piece long, region long, part binary")
         .repartition("piece")
         .sortWithinPartitions("piece", "region")
         .mapInArrow(sort_regions(length), "region long, low long, high long")
     )
+    large = mixed_pieces.where("large")
+    if not large.isEmpty():
+        edges = edges.unionByName(_counted_repeats(texts_with_runs(large), length))
     whole = regions.where(F.col("n") > 1).select(
         "region", F.lit(0).cast("long").alias("low"), (F.col("example.last") - F.col("example.first")).alias("high")
     )

@@ -129,8 +129,7 @@ def test_families_apart_are_joined_through_tiles(spark, monkeypatch):
     assert {r.component_id for r in near_copies.near_copy_groups(docs).collect()} == {0}
 
 
-@pytest.mark.parametrize("length", [60, 400])
-def test_repeat_removal(docs, texts, empty, length):
+def _without_repeats(texts, length):
     raw = [(i, (t or "").encode()) for i, t in texts]
     found = Counter(b[k : k + length] for _, b in raw for k in range(len(b) - length + 1))
     expected = Counter()
@@ -141,11 +140,31 @@ def test_repeat_removal(docs, texts, empty, length):
                 gone[k : k + length] = b"\1" * length
         kept = bytes(x for x, g in zip(b, gone) if not g)
         expected[i, len(b), (b"\0" + gone).count(b"\0\1"), kept] += 1
+    return expected
+
+
+@pytest.mark.parametrize("length", [60, 400])
+def test_repeat_removal(docs, texts, empty, length):
     out = repeats.remove_repeats(docs, length).collect()
-    assert Counter((r.doc_id, r.n_bytes, r.n_spans, bytes(r.kept)) for r in out) == expected
+    assert Counter((r.doc_id, r.n_bytes, r.n_spans, bytes(r.kept)) for r in out) == _without_repeats(texts, length)
     assert repeats.remove_repeats(empty, length).count() == 0
 
 
+def test_pieces_with_much_text_are_never_sorted_in_one_task(docs, texts, monkeypatch):
+    def no_sorting(length):
+        def refuse(batches):
+            for batch in batches:
+                assert not batch.num_rows
+                yield batch
+
+        return refuse
+
+    monkeypatch.setattr(repeats, "SORT_BYTES", 0)
+    monkeypatch.setattr(repeats, "sort_regions", no_sorting)
+    out = repeats.remove_repeats(docs, 60).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_spans, bytes(r.kept)) for r in out) == _without_repeats(texts, 60)
+
+
 def test_suffix_order():
     data = bytes(random.Random(2).choices(b"ab", k=3000)) + b"ab" * 300
     at = np.arange(len(data) - 50)
