@@ -1,4 +1,4 @@
-"""Parallel reader for raw dump files as physical lines with positions.
+"""Raw dump files as physical lines with positions: a parallel reader and a writer.
 
 Spark's text source splits large files into byte ranges and reads them in
 parallel, but it reports neither line numbers nor byte offsets, and its
@@ -8,11 +8,20 @@ default line splitting hides which terminator ended a line.  This reader:
    of the value and a lone CR stays inside it;
 2. computes, per file split, running byte and line counts in a pandas step
    over each partition's rows in file order (no shuffle, Arrow batches);
-3. sums the splits into a small table of base offsets per file;
+3. sums the splits into a small table of base offsets per file, which also
+   tells files whose byte order mark the text source has taken away;
 4. adds the bases back and splits each value at lone CRs into physical lines
    with JVM array functions.
 
 Every line is read exactly once, however the files are split.
+
+A dump may also be stored in parts, cut at line ends::
+
+    folder/file_name=lyrics.csv/part=0/...
+    folder/file_name=lyrics.csv/part=1/...
+
+Line numbers and offsets then run on from part to part.  ``write_dump_parts``
+writes this layout from lines, so that no task holds more than one part.
 """
 
 from __future__ import annotations
@@ -24,13 +33,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from songbook.session import ship_by_value
+from songbook.session import folder_names, ship_by_value
+
+BYTE_ORDER_MARK = "\ufeff"
+MARK_BYTES = 3
+
+#: Bytes of text in one part of a dump.
+PART_BYTES = 16 << 20
 
 _LOCAL_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
+        T.StructField("part", T.LongType()),
         T.StructField("block", T.LongType()),
-        T.StructField("file_size", T.LongType()),
         T.StructField("value", T.StringType()),
         T.StructField("nbytes", T.LongType()),
         T.StructField("ends_cr", T.BooleanType()),
@@ -41,42 +56,80 @@ _LOCAL_SCHEMA = T.StructType(
 
 
 def _local_positions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Exclusive running byte and line counts per (file, split), in read order."""
-    carry: dict[tuple[str, int], tuple[int, int]] = {}
+    """Exclusive running byte and line counts per file split, in read order."""
+    split = ["file_name", "part", "block"]
+    carry: dict[tuple[str, int, int], tuple[int, int]] = {}
     for pdf in batches:
         if pdf.empty:
             continue
-        rec_bytes = pdf["nbytes"] + 1
-        rec_lines = pdf["nlines"]
-        keys = list(zip(pdf["file_name"], pdf["block"]))
-        group = pd.Series(keys, index=pdf.index)
-        cum_bytes = rec_bytes.groupby([pdf["file_name"], pdf["block"]], sort=False).cumsum() - rec_bytes
-        cum_lines = rec_lines.groupby([pdf["file_name"], pdf["block"]], sort=False).cumsum() - rec_lines
-        base_b = group.map(lambda k: carry.get(k, (0, 0))[0])
-        base_l = group.map(lambda k: carry.get(k, (0, 0))[1])
-        out = pdf[["file_name", "block", "file_size", "value", "nbytes", "ends_cr"]].copy()
-        out["local_off"] = (cum_bytes + base_b).astype("int64")
-        out["local_line"] = (cum_lines + base_l).astype("int64")
-        last = out.assign(rb=rec_bytes, rl=rec_lines).groupby(["file_name", "block"], sort=False).tail(1)
-        for r in last.itertuples(index=False):
-            carry[(r.file_name, r.block)] = (int(r.local_off + r.rb), int(r.local_line + r.rl))
-        yield out
+        sizes = pd.DataFrame({"local_off": pdf["nbytes"] + 1, "local_line": pdf["nlines"]})
+        groups = sizes.groupby([pdf[c] for c in split], sort=False)
+        before = groups.cumsum() - sizes
+        for key, rows in groups.indices.items():
+            base = carry.get(key, (0, 0))
+            before.iloc[rows] += base
+            total = before.iloc[rows[-1]] + sizes.iloc[rows[-1]]
+            carry[key] = (int(total["local_off"]), int(total["local_line"]))
+        yield pd.concat([pdf[[*split, "value", "nbytes", "ends_cr"]], before.astype("int64")], axis=1)
 
 
 ship_by_value(__name__)
 
 
-def read_dump_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def _scan(spark: SparkSession, paths: str | list[str], base_path: str | None) -> DataFrame:
+    """Values between line feeds, with the file and the part that they belong to."""
+    reader = spark.read.option("lineSep", "\n")
+    folder = base_path or (paths if isinstance(paths, str) else None)
+    if folder and any(name.startswith("file_name=") for name in folder_names(spark, folder)):
+        raw = reader.schema("value string, file_name string, part long").option("basePath", folder).text(paths)
+        return raw.select("file_name", "part", "value", "_metadata")
+    return reader.text(paths).select(F.col("_metadata.file_name"), F.lit(0).cast("long").alias("part"), "value", "_metadata")
+
+
+def _bases(scanned: DataFrame) -> DataFrame:
+    """Per file split: bytes and lines of its dump before it, the end of its part and its byte order mark."""
+    split = scanned.groupBy("file_name", "part", "block", "file_size").agg(
+        F.sum(F.col("nbytes") + 1).alias("counted"), F.sum("nlines").alias("lines")
+    )
+    part = Window.partitionBy("file_name", "part")
+    # A file's values fall short of its size by a byte order mark, or exceed it by the
+    # line feed that its last line doesn't have.
+    surplus = F.sum("counted").over(part) - F.col("file_size")
+    mark = F.when(surplus < 0, MARK_BYTES).otherwise(0)
+    is_first = F.col("block") == F.min("block").over(part)
+    is_last = F.col("block") == F.max("block").over(part)
+    split = split.withColumn("mark", F.when(is_first, mark).otherwise(0)).withColumn(
+        "size", F.col("counted") + F.col("mark") - F.when(is_last, surplus + mark).otherwise(0)
+    )
+    dump = Window.partitionBy("file_name").orderBy("part", "block")
+    before = dump.rowsBetween(Window.unboundedPreceding, -1)
+    return split.select(
+        "file_name",
+        "part",
+        "block",
+        "mark",
+        F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base_off"),
+        F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("base_line"),
+        F.sum("size").over(Window.partitionBy("file_name").orderBy("part")).alias("part_end"),
+    )
+
+
+def read_dump_lines(spark: SparkSession, paths: str | list[str], base_path: str | None = None) -> DataFrame:
     """Physical lines of raw files: file_name, line_no, byte_offset, line, line_end.
 
     A line ends at LF, CR or CRLF; the terminator is kept apart in
-    ``line_end`` (``''`` for a final line without one).  Text is kept exactly.
+    ``line_end`` (``''`` for a final line without one).  Text is kept exactly,
+    a byte order mark included.
+
+    ``paths`` is a folder of dumps, stored whole or in parts, or a list of files.
+    To read some of the dumps stored in parts, list their folders and give the
+    folder above them as ``base_path``.
     """
-    raw = spark.read.option("lineSep", "\n").text(paths)
     n_cr = F.length("value") - F.length(F.replace(F.col("value"), F.lit("\r"), F.lit("")))
     ends_cr = F.col("value").endswith("\r")
-    scanned = raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
+    scanned = _scan(spark, paths, base_path).select(
+        "file_name",
+        "part",
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_size").alias("file_size"),
         "value",
@@ -84,24 +137,17 @@ def read_dump_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         ends_cr.alias("ends_cr"),
         (n_cr + 1 - ends_cr.cast("int")).cast("long").alias("nlines"),
     )
-    local = scanned.mapInPandas(_local_positions, _LOCAL_SCHEMA)
-    blocks = scanned.groupBy("file_name", "block").agg(
-        F.sum(F.col("nbytes") + 1).alias("b_bytes"), F.sum("nlines").alias("b_lines")
-    )
-    prior = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        "file_name",
-        "block",
-        F.coalesce(F.sum("b_bytes").over(prior), F.lit(0)).cast("long").alias("base_off"),
-        F.coalesce(F.sum("b_lines").over(prior), F.lit(0)).cast("long").alias("base_line"),
-    )
-    rec = local.join(blocks, ["file_name", "block"]).select(
+    local = scanned.drop("file_size").mapInPandas(_local_positions, _LOCAL_SCHEMA)
+    starts_file = F.col("local_off") == 0
+    rec_off = F.col("base_off") + F.col("local_off") + F.when(starts_file, 0).otherwise(F.col("mark"))
+    marked = starts_file & (F.col("mark") > 0)
+    rec = local.join(_bases(scanned), ["file_name", "part", "block"]).select(
         "file_name",
-        "value",
+        F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), "value")).otherwise(F.col("value")).alias("value"),
         "ends_cr",
-        (F.col("base_off") + F.col("local_off")).alias("rec_off"),
+        rec_off.alias("rec_off"),
         (F.col("base_line") + F.col("local_line")).alias("rec_line"),
-        (F.col("base_off") + F.col("local_off") + F.col("nbytes") < F.col("file_size")).alias("has_lf"),
+        (rec_off + F.col("nbytes") + F.when(marked, MARK_BYTES).otherwise(0) < F.col("part_end")).alias("has_lf"),
     )
     pieces = F.split(F.col("value"), "\r", -1)
     pieces = F.when(F.col("ends_cr"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
@@ -138,3 +184,25 @@ def read_dump_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("p.line").alias("line"),
         line_end.alias("line_end"),
     )
+
+
+def write_dump_parts(lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> None:
+    """Write dumps from their lines (as ``read_dump_lines`` returns them) in parts, byte for byte.
+
+    A part holds the lines that start within ``part_bytes`` bytes of a dump, so no task
+    holds more than that and one line.  Parts are written by Spark's text sink, which ends every row with a
+    separator: a part is one row, and its own last character is the separator.  That is a
+    line feed but for parts that end in a lone CR or without a terminator; these few are
+    written apart.
+    """
+    part = F.floor(F.col("byte_offset") / part_bytes).cast("long")
+    lines = lines.select("file_name", part.alias("part"), "line_no", F.concat("line", "line_end").alias("text"))
+    key = ["file_name", "part"]
+    ends = lines.groupBy(*key).agg(F.max_by(F.right("text", F.lit(1)), "line_no").alias("end"))
+    for (end,) in ends.select("end").distinct().collect():
+        chosen = lines.join(ends.where(F.col("end") == end), key, "left_semi")
+        ordered = F.array_sort(F.collect_list(F.struct("line_no", "text")))
+        text = F.array_join(F.transform(ordered, lambda line: line["text"]), "")
+        parts = chosen.groupBy(*key).agg(text.alias("text"))
+        parts = parts.select(*key, F.left("text", F.length("text") - 1).alias("value"))
+        parts.write.mode("append").option("lineSep", end).partitionBy(*key).text(folder)

@@ -5,6 +5,9 @@ read).  Each micro-batch hands its few file paths to the parallel batch
 reader, which reassembles records across splits and parses them; songs and
 rejected records go to batch-keyed folders by overwrite, so a replayed batch
 leaves the tables unchanged.
+
+A dump stored in parts counts as arrived with its first part, so its folder has to be
+moved in whole.
 """
 
 from __future__ import annotations
@@ -22,9 +25,11 @@ from songbook.streaming.songs import BATCH_COLUMN, run
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def parse_files(spark: SparkSession, paths: list[str], chunk_lines: int = D.DEFAULT_CHUNK_LINES):
+def parse_files(
+    spark: SparkSession, paths: list[str], chunk_lines: int = D.DEFAULT_CHUNK_LINES, base_path: str | None = None
+):
     """(songs, rejected) of whole dump files."""
-    lines = read_dump_lines(spark, paths)
+    lines = read_dump_lines(spark, paths, base_path)
     records = D.quote_balanced_records(lines, chunk_lines)
     songs = D.records_to_songs(records.where(~F.col("open_at_end")))
     return songs, D.rejected_records(records)
@@ -38,13 +43,17 @@ def ingest_dump_files(
     checkpoint: str,
     files_per_batch: int = 1,
     once: bool = True,
+    in_parts: bool = False,
 ):
-    """Start the file ingest; with ``once`` process the files present and stop."""
+    """Start the file ingest; with ``once`` process the files present and stop.
+
+    ``in_parts`` says that the folder holds dumps as ``write_dump_parts`` stores them.
+    """
     listing = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
+        .load(os.path.join(folder, "file_name=*", "part=0") if in_parts else folder)
         .select("path")
     )
 
@@ -52,7 +61,11 @@ def ingest_dump_files(
         paths = sorted(r.path for r in batch.collect())
         if not paths:
             return
-        songs, rejected = parse_files(spark, paths)
+        if in_parts:
+            dumps = [os.path.dirname(os.path.dirname(path)) for path in paths]
+            songs, rejected = parse_files(spark, dumps, base_path=folder)
+        else:
+            songs, rejected = parse_files(spark, paths)
         songs.write.mode("overwrite").parquet(os.path.join(target, f"{BATCH_COLUMN}={batch_id}"))
         rejected.write.mode("overwrite").parquet(os.path.join(quarantine, f"{BATCH_COLUMN}={batch_id}"))
 
