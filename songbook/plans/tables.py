@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from songbook.functions.features import features_literal
 from songbook.functions.text import (
@@ -16,8 +18,28 @@ from songbook.functions.text import (
     strip_unicode,
     unicode_name,
 )
+from songbook.operators.history import scrapes_of, versions
 from songbook.session import work_path
-from songbook.sources.tables import SONG_COLUMNS, song_records, wall_clock
+from songbook.sources.keyed import BUCKET, KeyedTable
+from songbook.sources.tables import SONG_COLUMNS, SONG_RECORDS_SCHEMA, song_records, wall_clock
+
+#: Buckets of the tables that batches are merged into.
+MERGE_BUCKETS = 16
+
+#: Columns whose changes make a new version of a song.
+COMPARED = ["title", "genre", "main_artist", "release_year", "features", "lyrics", "language"]
+
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("song_id", T.LongType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("valid_to", T.TimestampNTZType()),
+        T.StructField("changed", T.ArrayType(T.StringType())),
+        *[T.StructField(name, T.StringType()) for name in COMPARED],
+        T.StructField("seen", T.ArrayType(T.TimestampNTZType())),
+    ]
+)
 
 # Reference SQL (DuckDB): the number of records before any filter.
 COUNT_RECORDS_SQL = "SELECT CAST(count(*) AS BIGINT) AS n FROM song_records"
@@ -120,18 +142,49 @@ def merge_latest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     return rows.groupBy("song_id").agg(newest.alias("r")).select("r.*")
 
 
+def _monthly_batches(songs: DataFrame) -> Iterator[DataFrame]:
+    """The records that landed in each month, in order; each reads only its own month."""
+    months = songs.select(F.trunc("landed_at", "month").alias("start")).distinct().collect()
+    for start in sorted(row.start for row in months):
+        end = (start + dt.timedelta(days=31)).replace(day=1)
+        yield songs.where((F.col("landed_at") >= wall_clock(start)) & (F.col("landed_at") < wall_clock(end)))
+
+
+def upsert_songs(table: KeyedTable, batch: DataFrame) -> None:
+    """Merge records into a table of current songs; only the newest version of each is moved and kept."""
+
+    def newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        rows = stored.unionByName(batch).repartition(BUCKET)
+        latest = F.max_by(F.struct(*SONG_COLUMNS), F.col("scraped_at"))
+        return rows.groupBy(BUCKET, "song_id").agg(latest.alias("r")).select("r.*", BUCKET)
+
+    table.merge(merge_latest(None, batch), newest)
+
+
 def latest_song_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge song_records into a current-songs table month by month of arrival.
 
-    A batch reads only the rows that landed in its month and writes its newest
-    version of each song to its own folder; merging it again rewrites that folder
-    alone.  Versions from different batches are settled when the table is read.
+    After every batch the stored table holds one row per song, its most recently scraped one.
     """
-    songs = song_records(spark, data_dir)
-    months = songs.select(F.trunc("landed_at", "month").alias("start")).distinct().collect()
-    table = work_path(spark, "current_songs")
-    for start in sorted(row.start for row in months):
-        end = (start + dt.timedelta(days=31)).replace(day=1)
-        batch = songs.where((F.col("landed_at") >= wall_clock(start)) & (F.col("landed_at") < wall_clock(end)))
-        merge_latest(None, batch).write.mode("overwrite").parquet(f"{table}/month={start:%Y%m}")
-    return merge_latest(None, spark.read.parquet(table)) if months else songs
+    table = KeyedTable(spark, work_path(spark, "current_songs"), "song_id", SONG_RECORDS_SCHEMA, MERGE_BUCKETS)
+    for batch in _monthly_batches(song_records(spark, data_dir)):
+        upsert_songs(table, batch)
+    return table.read()
+
+
+def merge_history(table: KeyedTable, batch: DataFrame) -> None:
+    """Merge records into a table of song versions, each at the time it was scraped."""
+
+    def rebuilt(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        scrapes = scrapes_of(stored, "scraped_at").unionByName(batch).repartition(BUCKET)
+        return versions(scrapes, [BUCKET, "song_id"], "scraped_at", COMPARED)
+
+    table.merge(distinct_records(batch).select("song_id", "scraped_at", *COMPARED), rebuilt)
+
+
+def song_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every song, when it was valid and what changed, merged month by month of arrival."""
+    table = KeyedTable(spark, work_path(spark, "song_history"), "song_id", HISTORY_SCHEMA, MERGE_BUCKETS)
+    for batch in _monthly_batches(song_records(spark, data_dir)):
+        merge_history(table, batch)
+    return table.read().drop("seen")
