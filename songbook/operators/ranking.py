@@ -61,6 +61,14 @@ def rank_key(metric: str, key: str) -> Column:
     )
 
 
+def leader(metric: str, key: str) -> Column:
+    """Aggregate: the key with the largest positive metric, as struct (key, n), or NULL."""
+    present = F.col(metric) > 0
+    return F.min_by(
+        F.when(present, F.struct(F.col(key).alias("key"), F.col(metric).alias("n"))), F.when(present, rank_key(metric, key))
+    )
+
+
 def leader_per_group(
     df: DataFrame, group: Sequence[str], metric: str, key: str
 ) -> DataFrame:

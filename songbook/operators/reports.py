@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,21 +14,24 @@ REPORT_SCHEMA = T.StructType(
 
 
 def write_report(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
-    """Write report lines, in line order, as one text file and return them.
+    """Write numbered lines below ``path``, as a table and as ``text`` in line order; return the table.
 
-    A report holds a handful of lines by construction (one per role or per
-    genre), so it is gathered once and written as a single ordered file.
+    The lines are worked out once, for the table.  The text is sorted over all tasks, and
+    its part files follow each other in line order; a short report is a single file.
     """
-    rows = lines.orderBy("line_no").collect()
-    report = spark.createDataFrame([(int(r.line_no), r.line) for r in rows], REPORT_SCHEMA)
-    report.coalesce(1).orderBy("line_no").select("line").write.mode("overwrite").text(path)
+    table = os.path.join(path, "lines")
+    lines.select(*REPORT_SCHEMA.names).write.mode("overwrite").parquet(table)
+    report = spark.read.schema(REPORT_SCHEMA).parquet(table)
+    report.orderBy("line_no").select("line").write.mode("overwrite").text(os.path.join(path, "text"))
     return report
 
 
+def report_lines(result: DataFrame, *lines: Column) -> DataFrame:
+    """Numbered lines from a one-row result; lines that are NULL are left out."""
+    numbered = [F.struct(F.lit(i).alias("line_no"), line.alias("line")) for i, line in enumerate(lines, 1)]
+    return result.select(F.inline(F.array(*numbered))).where(F.col("line").isNotNull())
+
 
-def total_line(n_rows: DataFrame) -> DataFrame:
-    """Line 1 of a report: the total number of records processed."""
-    return n_rows.select(
-        F.lit(1).alias("line_no"),
-        F.format_string("Total Records Processed: %d", F.col("n")).alias("line"),
-    )
+def filled(template: str, first: str, *others: str) -> Column:
+    """A template filled with columns; NULL where the first one is NULL."""
+    return F.when(F.col(first).isNotNull(), F.format_string(template, first, *others))

@@ -14,15 +14,18 @@ from songbook.functions.text import UNICODE_WS, normal_genre, sql_trim_set, unic
 from songbook.operators import credits as C
 from songbook.operators.once import computed_once
 from songbook.operators.ranking import (
+    leader,
     leader_per_group,
     top_k,
     top_k_per_group,
     top_row,
 )
-from songbook.operators.reports import total_line, write_report
+from songbook.operators.reports import filled, report_lines, write_report
 from songbook.session import work_path
 from songbook.sources.tables import song_records
 
+TOTAL_LINE = "Total Records Processed: %d"
+
 # Reference SQL (DuckDB) for the most common main artist, over a view song_records.
 MOST_COMMON_ARTIST_SQL = f"""
 WITH named AS (
@@ -212,14 +215,19 @@ def artist_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most-common-artist result as report lines, also written as text."""
-    songs = song_records(spark, data_dir)
-    total = total_line(songs.agg(F.count(F.lit(1)).alias("n")))
-    winner = most_common_artist_of(songs).select(
-        F.lit(2).alias("line_no"),
-        F.format_string("Most Common Artist: %s (%d songs)", "artist", "n").alias("line"),
+    """The most-common-artist result as report lines, also written as text.
+
+    Songs without a name are counted too, as a group of their own, so the total comes from
+    the same scan as the winner.
+    """
+    names = song_records(spark, data_dir).groupBy(unicode_name("main_artist").alias("artist"))
+    counts = names.agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("named", F.when(F.col("artist").isNotNull(), F.col("n")))
+    result = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), leader("named", "artist").alias("top"))
+    lines = report_lines(
+        result, filled(TOTAL_LINE, "total"), filled("Most Common Artist: %s (%d songs)", "top.key", "top.n")
     )
-    return write_report(spark, total.unionByName(winner), work_path(spark, "artist_report"))
+    return write_report(spark, lines, work_path(spark, "artist_report"))
 
 
 def overall_artist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,27 +275,17 @@ def combine_artist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the leading main, featured and overall names with their counts."""
-    from songbook.operators.ranking import rank_key
-
     combined = combined_counts(song_records(spark, data_dir))
-
-    def leader(metric: str):
-        present = F.col(metric) > 0
-        return F.min_by(
-            F.when(present, F.struct(F.col("artist").alias("a"), F.col(metric).alias("n"))),
-            F.when(present, rank_key(metric, "artist")),
-        )
-
     return combined.agg(
-        leader("main_count").alias("m"),
-        leader("feature_count").alias("f"),
-        leader("total_appearances").alias("o"),
+        leader("main_count", "artist").alias("m"),
+        leader("feature_count", "artist").alias("f"),
+        leader("total_appearances", "artist").alias("o"),
     ).select(
-        F.col("m.a").alias("most_common_main_artist"),
+        F.col("m.key").alias("most_common_main_artist"),
         F.col("m.n").cast("bigint").alias("main_count"),
-        F.col("f.a").alias("most_common_featured_artist"),
+        F.col("f.key").alias("most_common_featured_artist"),
         F.col("f.n").cast("bigint").alias("feature_count"),
-        F.col("o.a").alias("most_common_overall_artist"),
+        F.col("o.key").alias("most_common_overall_artist"),
         F.col("o.n").cast("bigint").alias("overall_count"),
     )
 
@@ -318,19 +316,25 @@ def top_k_artists_by_role(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 
 
 def overall_artist_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three role leaders as report lines, also written as text."""
-    songs = song_records(spark, data_dir)
-    total = total_line(songs.agg(F.count(F.lit(1)).alias("n")))
-    leaders = leaders_by_role(songs, "literal")
-    line_no = (
-        F.when(F.col("role") == "main", 2).when(F.col("role") == "feature", 3).otherwise(4)
+    """The three role leaders as report lines, also written as text.
+
+    Each song adds a nameless entry to its credits, so the total comes from the same scan.
+    """
+    song = F.struct(F.lit(None).cast("string").alias("artist"), F.lit("song").alias("role"))
+    credits = F.concat(C.credit_array("literal", overall=False), F.array(song))
+    counts = song_records(spark, data_dir).select(F.inline(credits)).groupBy("artist").agg(
+        *[F.count_if(F.col("role") == role).alias(role) for role in ("song", "main", "feature")]
     )
-    text = (
-        F.when(F.col("role") == "main", F.format_string("Most Common Main Artist: %s (%d songs)", "artist", "n"))
-        .when(F.col("role") == "feature", F.format_string("Most Common Featured Artist: %s (%d features)", "artist", "n"))
-        .otherwise(F.format_string("Most Common Artist Overall: %s (%d appearances)", "artist", "n"))
+    counts = counts.withColumn("overall", F.col("main") + F.col("feature"))
+    leaders = [leader(role, "artist").alias(role) for role in ("main", "feature", "overall")]
+    result = counts.agg(F.coalesce(F.sum("song"), F.lit(0)).alias("total"), *leaders)
+    lines = report_lines(
+        result,
+        filled(TOTAL_LINE, "total"),
+        filled("Most Common Main Artist: %s (%d songs)", "main.key", "main.n"),
+        filled("Most Common Featured Artist: %s (%d features)", "feature.key", "feature.n"),
+        filled("Most Common Artist Overall: %s (%d appearances)", "overall.key", "overall.n"),
     )
-    lines = total.unionByName(leaders.select(line_no.alias("line_no"), text.alias("line")))
     return write_report(spark, lines, work_path(spark, "overall_artist_report"))
 
 
