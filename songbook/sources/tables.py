@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from songbook.session import work_path
+
 SONG_RECORDS_SCHEMA = T.StructType(
     [
         T.StructField("song_id", T.LongType()),
@@ -103,3 +105,26 @@ def default_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     """Words of the 'default' stop list (a fixed, tiny dimension table)."""
     rows = stop_words(spark, data_dir).where("list_name = 'default'").select("word").collect()
     return sorted({r.word for r in rows})
+
+
+def replace_table(rows: DataFrame, name: str) -> DataFrame:
+    """Make ``rows`` the content of the catalog table ``name`` of the current database; return the table.
+
+    The rows are written to a folder of their own, and the table is pointed there when they
+    are complete, so queries see the old rows or the new ones.  The folder with the old
+    rows stays.  An existing table has to have the same columns.
+    """
+    spark = rows.sparkSession
+    # With its database, a name can't mean a temporary view.
+    table = f"{spark.catalog.currentDatabase()}.{name}"
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        rows = check_schema(rows, spark.table(table).schema)
+    path = work_path(spark, name)
+    rows.write.parquet(path)
+    if exists:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path, "parquet")
+    return spark.table(table)
