@@ -15,8 +15,9 @@ hash), and equal strings are filed alike:
 * the others, mostly at the edges of copied passages, have their text fetched, and
   their suffixes are sorted together, piece by piece;
 * where a piece has too much text for one task, such as a licence line in many
-  surroundings, each of its strings becomes a row with a 128-bit hash instead, and
-  equal hashes are counted.
+  surroundings, its strings are filed anew, by more of the text around the piece.  Strings
+  that have the piece in a similar place share the text between the last one's start and
+  the first one's end, and the narrower the choice of places, the longer that text.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songbook.llm.strings import PrefixHash, join_texts, mixed, text_slices
@@ -34,12 +35,13 @@ from songbook.session import ship_package
 
 LENGTH = 400
 PIECE = 32
-#: Text of this many bytes is sorted together; pieces with more have their strings counted.
+#: Text of this many bytes is sorted together; strings filed with more are filed anew.
 SORT_BYTES = 2_000_000
-#: A random number for each byte, which makes a second hash independent of the first.
-BYTE_VALUES = np.random.default_rng(21).integers(0, 1 << 63, 256, np.uint64)
 
-RUN = "doc_id long, text_hash long, first long, last long, piece long, region long"
+#: A run: the strings that start from ``first`` to ``last``, all filed under the piece ``place`` bytes after ``first``.
+RUN = "doc_id long, text_hash long, first long, last long, piece long, place int, region long"
+#: A region is the text of a run.  ``begin`` counts from the start of the region that a part was cut from.
+PART = "piece long, region long, begin int, place int, part binary"
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -82,6 +84,7 @@ def find_runs(length: int):
                     pa.array(start[first] - starts[doc]),
                     pa.array(start[last] - starts[doc]),
                     pa.array(pieces[chosen[first]].view(np.int64)),
+                    pa.array((chosen[first] - start[first]).astype(np.int32)),
                     pa.array(region),
                 ],
                 names=[c.split()[0] for c in RUN.split(", ")],
@@ -91,45 +94,24 @@ def find_runs(length: int):
 
 
 def cut_regions(length: int):
-    """Task function: the text of the runs listed with each document."""
+    """Task function: the text of the runs listed with each document, as in ``PART``."""
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
             rows = [
-                (r["piece"], r["region"], text[r["first"] : r["last"] + length])
+                (r["piece"], r["region"], 0, r["place"], text[r["first"] : r["last"] + length])
                 for text, wanted in zip(texts, batch.column("wanted").to_pylist(), strict=True)
                 for r in wanted
             ]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))],
-                names=["piece", "region", "part"],
+                [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)],
+                names=[c.split()[0] for c in PART.split(", ")],
             )
 
     return cut
 
 
-def hash_strings(length: int):
-    """Task function: two hashes of every string in the runs listed with each document."""
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
-            data, starts, _ = join_texts(texts, b"")
-            runs = [
-                (r["region"], start + r["first"], r["last"] - r["first"] + 1)
-                for start, wanted in zip(starts.tolist(), batch.column("wanted").to_pylist(), strict=True)
-                for r in wanted
-            ]
-            region, first, n = np.array(runs, np.int64).reshape(-1, 3).T
-            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            at = np.repeat(first, n) + place
-            hashes = [mixed(PrefixHash(values).of(at, at + length)) for values in (data, BYTE_VALUES[data])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (np.repeat(region, n), place, *hashes)], names=["region", "place", "hash", "check"]
-            )
-
-    return strings
-
-
 class SuffixSorter:
     """Order of chosen suffixes of a byte string by their first ``length`` bytes."""
 
@@ -194,13 +176,13 @@ class SuffixSorter:
         return np.unique(np.concatenate((x[equal], y[equal])))
 
 
-def sort_regions(length: int):
-    """Task function: the repeated strings in regions that come sorted by piece.
+def sort_parts(length: int):
+    """Task function: the repeated strings in parts that come sorted by ``filed``.
 
-    Returns (region, low, high): strings ``low`` to ``high`` of the region repeat.
+    Returns (piece, region, low, high): strings ``low`` to ``high`` of the region repeat.
     """
 
-    def sort(regions: list[int], parts: list[bytes]) -> pa.RecordBatch:
+    def sort(origins: list[tuple[int, int, int]], parts: list[bytes]) -> pa.RecordBatch:
         data, starts, lengths = join_texts(parts, b"")
         n = lengths - length + 1
         owner = np.repeat(np.arange(len(parts)), n)
@@ -211,24 +193,25 @@ def sort_regions(length: int):
         new[1:] = (np.diff(found) != 1) | (part[1:] != part[:-1])
         low = np.flatnonzero(new)
         high = np.append(low[1:], len(found))[: len(low)] - 1
-        first = starts[part[low]]
-        columns = np.array(regions, np.int64)[part[low]], found[low] - first, found[high] - first
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["region", "low", "high"])
+        piece, region, begin = np.array(origins, np.int64)[part[low]].T
+        shift = begin - starts[part[low]]
+        columns = piece, region, found[low] + shift, found[high] + shift
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["piece", "region", "low", "high"])
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        regions, parts, size, last = [], [], 0, None
+        origins, parts, size, last = [], [], 0, None
         for batch in batches:
-            for piece, region, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if piece != last and size > SORT_BYTES:
-                    yield sort(regions, parts)
-                    regions, parts, size = [], [], 0
-                if not regions or region != regions[-1]:
-                    regions.append(region)
+            for filed, *origin, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if filed != last and size > SORT_BYTES:
+                    yield sort(origins, parts)
+                    origins, parts, size = [], [], 0
+                if not origins or tuple(origin) != origins[-1]:
+                    origins.append(tuple(origin))
                     parts.append(part)
                     size += len(part)
-                last = piece
-        if regions:
-            yield sort(regions, parts)
+                last = filed
+        if origins:
+            yield sort(origins, parts)
 
     return marks
 
@@ -253,23 +236,62 @@ def remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _counted_repeats(texts: DataFrame, length: int) -> DataFrame:
-    """What ``sort_regions`` returns, from counts of equal hashes; no group's text meets in one task."""
-    strings = stored(
-        texts.mapInArrow(hash_strings(length), "region long, place long, hash long, check long"), "string_hashes"
+def _refiled(parts: DataFrame, length: int) -> DataFrame:
+    """Parts cut in two, each filed under the text that all its strings share.
+
+    The piece lies from ``near`` to ``far`` bytes after the start of the strings filed
+    together; this range is halved.  Equal strings have the piece in the same place, so
+    they stay together.
+    """
+    middle = F.floor((F.col("near") + F.col("far")) / 2).cast("int")
+    halves = F.array(
+        F.struct(F.col("near").alias("near"), middle.alias("far")), F.struct((middle + 1).alias("near"), F.col("far").alias("far"))
     )
-    repeated = strings.groupBy("hash", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    found = strings.join(repeated, ["hash", "check"], "left_semi").select("region", "place").distinct()
-    # Neighbouring places keep the same distance from their rank.
-    rank = F.row_number().over(Window.partitionBy("region").orderBy("place"))
-    return (
-        found.withColumn("group", F.col("place") - rank)
-        .groupBy("region", "group")
-        .agg(F.min("place").alias("low"), F.max("place").alias("high"))
-        .drop("group")
+    cut = parts.select("piece", "region", "begin", "place", "part", F.inline(halves)).where("near <= far")
+    low = F.greatest(F.col("place") - F.col("far"), F.lit(0))
+    high = F.least(F.col("place") - F.col("near"), F.octet_length("part") - length)
+    shared = F.substr("part", F.col("place") - F.col("near") + 1, length - F.col("far") + F.col("near"))
+    return cut.where(low <= high).select(
+        F.xxhash64("near", "far", shared).alias("filed"),
+        "piece",
+        "region",
+        (F.col("begin") + low).alias("begin"),
+        (F.col("place") - low).alias("place"),
+        F.substr("part", low + 1, high - low + length).alias("part"),
+        "near",
+        "far",
     )
 
 
+def _settled(parts: DataFrame, length: int) -> tuple[DataFrame, list[DataFrame]]:
+    """File parts anew until what is filed together can be sorted in one task.
+
+    Returns the parts to sort, and repeats found on the way: parts that occur as a whole
+    more than once.  Parts filed alone hold no repeats.  A range of places of one byte
+    leaves equal strings only, so this ends.
+    """
+    to_sort, repeats = None, []
+    parts = parts.withColumns({"near": F.lit(0), "far": F.lit(length - PIECE)})
+    while True:
+        refiled = stored(_refiled(parts, length), "refiled_parts")
+        one = F.min(F.struct("piece", "region", "begin", "place", "near", "far")).alias("one")
+        kinds = stored(refiled.groupBy("filed", "part").agg(F.count(F.lit(1)).alias("n"), one), "refiled_kinds")
+        many = kinds.where("n > 1").select("filed", "part")
+        last = F.col("begin") + F.octet_length("part") - length
+        found = refiled.join(many, ["filed", "part"], "left_semi")
+        repeats.append(found.select("piece", "region", F.col("begin").alias("low"), last.alias("high")))
+        files = kinds.groupBy("filed").agg(
+            F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"), F.sum(F.octet_length("part")).alias("size")
+        )
+        files = stored(files.where("kinds > 1 AND least = 1").select("filed", "size"), "refiled_sizes")
+        open_parts = kinds.join(files, "filed").select("filed", "one.*", "part", "size")
+        small = open_parts.where(F.col("size") <= SORT_BYTES).select("filed", "piece", "region", "begin", "part")
+        to_sort = small if to_sort is None else to_sort.unionByName(small)
+        if files.where(F.col("size") > SORT_BYTES).isEmpty():
+            return to_sort, repeats
+        parts = open_parts.where(F.col("size") > SORT_BYTES)
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts elsewhere.
 
@@ -285,7 +307,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     runs = stored(texts.mapInArrow(find_runs(length), RUN), "text_runs")
     regions = runs.groupBy("piece", "region").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_hash", "first", "last")).alias("example")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_hash", "first", "last", "place")).alias("example")
     )
     regions = stored(regions, "text_regions")
     size = F.sum(F.col("example.last") - F.col("example.first") + length)
@@ -298,32 +320,35 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     same_text = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
 
-    def texts_with_runs(pieces: DataFrame) -> DataFrame:
+    def parts_of(pieces: DataFrame) -> DataFrame:
         wanted = (
             regions.join(pieces.select("piece"), "piece")
             .groupBy(F.col("example.doc_id").alias("id"), F.col("example.text_hash").alias("hash"))
-            .agg(F.collect_list(F.struct("piece", "region", "example.first", "example.last")).alias("wanted"))
+            .agg(F.collect_list(F.struct("piece", "region", "example.first", "example.last", "example.place")).alias("wanted"))
         )
-        return texts.join(wanted, same_text).select("text", "wanted")
+        return texts.join(wanted, same_text).select("text", "wanted").mapInArrow(cut_regions(length), PART)
 
-    edges = (
-        texts_with_runs(mixed_pieces.where(~F.col("large")))
-        .mapInArrow(cut_regions(length), "piece long, region long, part binary")
-        .repartition("piece")
-        .sortWithinPartitions("piece", "region")
-        .mapInArrow(sort_regions(length), "region long, low long, high long")
-    )
+    to_sort = parts_of(mixed_pieces.where(~F.col("large"))).select(F.col("piece").alias("filed"), "piece", "region", "begin", "part")
+    repeats = []
     large = mixed_pieces.where("large")
     if not large.isEmpty():
-        edges = edges.unionByName(_counted_repeats(texts_with_runs(large), length))
+        more, repeats = _settled(parts_of(large), length)
+        to_sort = to_sort.unionByName(more)
+    edges = (
+        to_sort.repartition("filed")
+        .sortWithinPartitions("filed", "piece", "region", "begin")
+        .mapInArrow(sort_parts(length), "piece long, region long, low long, high long")
+    )
+    for found in repeats:
+        edges = edges.unionByName(found)
     whole = regions.where(F.col("n") > 1).select(
-        "region", F.lit(0).cast("long").alias("low"), (F.col("example.last") - F.col("example.first")).alias("high")
+        "piece", "region", F.lit(0).cast("long").alias("low"), (F.col("example.last") - F.col("example.first")).alias("high")
     )
-    single = regions.where(F.col("n") == 1).select("region")
-    marks = whole.unionByName(edges.join(single, "region", "left_semi"))
+    single = regions.where(F.col("n") == 1).select("piece", "region")
+    marks = whole.unionByName(edges.join(single, ["piece", "region"], "left_semi"))
     span = F.struct((F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end"))
     spans = (
-        runs.join(marks, "region")
+        runs.join(marks, ["piece", "region"])
         .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
         .agg(F.collect_set(span).alias("spans"))
     )

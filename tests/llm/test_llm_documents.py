@@ -160,11 +160,27 @@ def test_pieces_with_much_text_are_never_sorted_in_one_task(docs, texts, monkeyp
         return refuse
 
     monkeypatch.setattr(repeats, "SORT_BYTES", 0)
-    monkeypatch.setattr(repeats, "sort_regions", no_sorting)
+    monkeypatch.setattr(repeats, "sort_parts", no_sorting)
     out = repeats.remove_repeats(docs, 60).collect()
     assert Counter((r.doc_id, r.n_bytes, r.n_spans, bytes(r.kept)) for r in out) == _without_repeats(texts, 60)
 
 
+def test_a_licence_line_in_many_surroundings(spark, monkeypatch):
+    """Made-up texts around one passage, some sharing more text beside it, with few of them sorted at a time."""
+    rng = random.Random(12)
+    licence, beside = _prose(rng, 14), _prose(rng, 12)
+    rows = []
+    for i in range(60):
+        before, after = _prose(rng, rng.randint(0, 20)), _prose(rng, rng.randint(0, 20))
+        rows.append((i, f"{before} {beside[: 9 * (i % 4)]} {licence} {beside[: 7 * (i % 3)]}{after}"))
+    monkeypatch.setattr(repeats, "SORT_BYTES", 2_000)
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    for length in (60, 90):
+        out = repeats.remove_repeats(frame, length).collect()
+        assert Counter((r.doc_id, r.n_bytes, r.n_spans, bytes(r.kept)) for r in out) == _without_repeats(rows, length)
+        assert any(r.n_spans for r in out)
+
+
 def test_suffix_order():
     data = bytes(random.Random(2).choices(b"ab", k=3000)) + b"ab" * 300
     at = np.arange(len(data) - 50)
