@@ -10,8 +10,8 @@ every string of the wanted length is filed under its smallest 32-byte piece (by
 hash), and equal strings are filed alike:
 
 * neighbouring strings with the same piece form a run, and runs are what moves;
-* runs whose piece occurs once hold no repeats, and runs found twice hold only
-  repeats;
+* runs whose piece occurs once hold no repeats, and where all runs of a piece are
+  equal, they hold only repeats;
 * the others, mostly at the edges of copied passages, have their text fetched, and
   their suffixes are sorted together, piece by piece;
 * where a piece has too much text for one task, such as a licence line in many
@@ -306,15 +306,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     runs = stored(texts.mapInArrow(find_runs(length), RUN), "text_runs")
-    regions = runs.groupBy("piece", "region").agg(
+    pieces = (
+        runs.groupBy("piece")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("region").alias("one"), F.max("region").alias("other"))
+        .where("n > 1")
+        .select("piece", (F.col("one") != F.col("other")).alias("mixed"))
+    )
+    # Most pieces occur once, and what is filed under them goes no further.
+    runs = stored(runs.join(pieces, "piece"), "repeated_pieces")
+    mixed_runs = runs.where("mixed")
+    regions = mixed_runs.groupBy("piece", "region").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_hash", "first", "last", "place")).alias("example")
     )
     regions = stored(regions, "text_regions")
     size = F.sum(F.col("example.last") - F.col("example.first") + length)
     mixed_pieces = stored(
         regions.groupBy("piece")
-        .agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"), size.alias("size"))
-        .where((F.col("kinds") > 1) & (F.col("least") == 1))
+        .agg(F.min("n").alias("least"), size.alias("size"))
+        .where("least = 1")
         .select("piece", (F.col("size") > SORT_BYTES).alias("large")),
         "mixed_pieces",
     )
@@ -346,11 +355,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     single = regions.where(F.col("n") == 1).select("piece", "region")
     marks = whole.unionByName(edges.join(single, ["piece", "region"], "left_semi"))
-    span = F.struct((F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end"))
+    covered = mixed_runs.join(marks, ["piece", "region"]).select(
+        "doc_id", "text_hash", (F.col("first") + F.col("low")).alias("start"), (F.col("first") + F.col("high") + length).alias("end")
+    )
+    copied = runs.where("NOT mixed").select(
+        "doc_id", "text_hash", F.col("first").alias("start"), (F.col("last") + length).alias("end")
+    )
     spans = (
-        runs.join(marks, ["piece", "region"])
+        covered.unionByName(copied)
         .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
-        .agg(F.collect_set(span).alias("spans"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     return (
         texts.join(spans, same_text, "left")
