@@ -6,7 +6,7 @@ search finds how far two of them agree, which takes a logarithmic number of step
 and the next byte decides.  What counts as equal in sorting is checked byte by byte.
 
 Sorting every suffix of a corpus would move each byte hundreds of times.  Instead,
-every string of the wanted length is filed under its smallest 32-byte piece (by
+every string of the wanted length is filed under its smallest 64-byte piece (by
 hash), and equal strings are filed alike:
 
 * neighbouring strings with the same piece form a run, and runs are what moves;
@@ -34,7 +34,8 @@ from songbook.llm.tables import documents, stored
 from songbook.session import ship_package
 
 LENGTH = 400
-PIECE = 32
+#: Pieces are long enough that two texts seldom share one by chance, but at most half a string.
+PIECE = 64
 #: Text of this many bytes is sorted together; strings filed with more are filed anew.
 SORT_BYTES = 2_000_000
 
@@ -55,8 +56,13 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
+def _piece_bytes(length: int) -> int:
+    return min(PIECE, length // 2)
+
+
 def find_runs(length: int):
     """Task function: the runs of every text, as in ``RUN``."""
+    piece = _piece_bytes(length)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
@@ -65,12 +71,12 @@ def find_runs(length: int):
             if not n.any():
                 continue
             hashes = PrefixHash(data)
-            at = np.arange(len(data) - PIECE + 1)
-            pieces = mixed(hashes.of(at, at + PIECE)).view(np.uint64)
+            at = np.arange(len(data) - piece + 1)
+            pieces = mixed(hashes.of(at, at + piece)).view(np.uint64)
             rank = (pieces >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64)
             owner = np.repeat(np.arange(len(texts)), n)
             start = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + starts[owner]
-            chosen = (_smallest(rank, length - PIECE + 1)[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            chosen = (_smallest(rank, length - piece + 1)[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
             new = np.ones(len(start), bool)
             new[1:] = (chosen[1:] != chosen[:-1]) | (owner[1:] != owner[:-1])
             first = np.flatnonzero(new)
@@ -271,7 +277,7 @@ def _settled(parts: DataFrame, length: int) -> tuple[DataFrame, list[DataFrame]]
     leaves equal strings only, so this ends.
     """
     to_sort, repeats = None, []
-    parts = parts.withColumns({"near": F.lit(0), "far": F.lit(length - PIECE)})
+    parts = parts.withColumns({"near": F.lit(0), "far": F.lit(length - _piece_bytes(length))})
     while True:
         refiled = stored(_refiled(parts, length), "refiled_parts")
         one = F.min(F.struct("piece", "region", "begin", "place", "near", "far")).alias("one")
