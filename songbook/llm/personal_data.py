@@ -26,16 +26,21 @@ from songbook.llm.tables import documents
 from songbook.session import ship_package
 
 KINDS = ["email", "ip", "card", "phone"]
+#: Runs are taken whole and tried from their first character only, so long runs take linear time.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
+    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
+    "card": re.compile(r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: An address right behind another one may begin within a run.
+NEXT_EMAIL = re.compile(PATTERNS["email"].pattern.split(")", 1)[1])
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\S")
 MARKED = re.compile(r"[0-9@]")
 #: Label 0 is outside; kind k begins with 2k + 1 and goes on with 2k + 2.
 LABELS = 2 * len(KINDS) + 1
+#: Tokens decoded at a time; only a longer single stretch exceeds it.
+DECODED_TOKENS = 1 << 16
 FIELDS = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
 
 Span = tuple[int, int, int]
@@ -55,6 +60,17 @@ def _valid(kind: str, found: str) -> bool:
     return 12 <= len(digits) <= 19 and _luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
+def _matches(kind: str, text: str) -> Iterator[re.Match[str]]:
+    """Leftmost matches of a kind that don't overlap."""
+    if kind != "email":
+        yield from PATTERNS[kind].finditer(text)
+        return
+    match = PATTERNS[kind].search(text)
+    while match:
+        yield match
+        match = NEXT_EMAIL.match(text, match.end()) or PATTERNS[kind].search(text, match.end())
+
+
 def strict_spans(text: str) -> list[Span]:
     """(start, kind number, end) of all well-formed matches, in order."""
     spans = []
@@ -62,7 +78,7 @@ def strict_spans(text: str) -> list[Span]:
         for k, kind in enumerate(KINDS):
             if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
                 continue
-            spans += [(m.start(), k, m.end()) for m in PATTERNS[kind].finditer(text) if _valid(kind, m[0])]
+            spans += [(m.start(), k, m.end()) for m in _matches(kind, text) if _valid(kind, m[0])]
     return sorted(spans)
 
 
@@ -125,13 +141,16 @@ class RandomField:
         """Best labels of all sequences at once (Viterbi)."""
         longest_first = sorted(range(len(sequences)), key=lambda i: -len(sequences[i]))
         out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(sequences)
-        for block in range(0, len(sequences), 256):
-            part = longest_first[block : block + 256]
+        first = 0
+        while first < len(sequences):
+            # Rows are padded to the longest, so long sequences go in smaller blocks.
+            part = longest_first[first : first + max(DECODED_TOKENS // len(sequences[longest_first[first]]), 1)]
+            first += len(part)
             size = np.array([len(sequences[i]) for i in part])
             scores = np.zeros((len(part), size.max(), LABELS))
             for row, i in enumerate(part):
                 scores[row, : size[row]] = sequences[i]
-            best, back = scores[:, 0].copy(), np.zeros(scores.shape, np.int64)
+            best, back = scores[:, 0].copy(), np.zeros(scores.shape, np.int8)
             for t in range(1, size.max()):
                 on = size > t
                 reach = best[on][:, :, None] + self.move
@@ -278,7 +297,10 @@ def written(spans: list[Span]) -> str:
 
 
 def field_spans(field: RandomField, texts: list[str]) -> list[list[Span]]:
-    """What the random field labels in each text."""
+    """What the random field labels in each text.
+
+    A span goes on only from one token to the next of the same stretch, so it never covers other words.
+    """
     found: list[list[Span]] = [[] for _ in texts]
     places, scores = [], []
     for i, text in enumerate(texts):
@@ -287,12 +309,16 @@ def field_spans(field: RandomField, texts: list[str]) -> list[list[Span]]:
             places.append((i, tokens))
             scores.append(field.scores(named))
     for (i, tokens), labels in zip(places, field.decode(scores), strict=True):
+        inside = None
         for (start, end), label in zip(tokens, labels.tolist(), strict=True):
             kind = (label - 1) // 2
             if label and label % 2:
                 found[i].append((start, kind, end))
-            elif label and found[i] and found[i][-1][1] == kind:
+                inside = kind
+            elif label and inside == kind:
                 found[i][-1] = (found[i][-1][0], kind, end)
+            else:
+                inside = None
     return found
 
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -321,3 +322,48 @@ def test_random_field_on_held_out_examples():
     found = personal_data.field_spans(field, [t for t, *_ in held_out])
     right = sum(f == ([(a, k, b)] if k >= 0 else []) for f, (_, k, a, b) in zip(found, held_out, strict=True))
     assert right >= 285
+
+
+PLAIN_PATTERNS = [
+    r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    r"[0-9]([\x20-]?[0-9])+",
+    r"\+[0-9][\x20().0-9-]+[0-9]",
+]
+
+
+def _passes(kind, found):
+    if kind == 1:
+        return max(map(int, found.split("."))) <= 255
+    digits = [int(c) for c in found if c.isdigit()]
+    if kind == 2:
+        doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))]
+        return 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+    return kind == 0 or 9 <= len(digits) <= 15
+
+
+def test_strict_patterns_on_random_texts():
+    rng = random.Random(8)
+    pieces = ["a", "Z", "0", "1", "25", "4111111111111111", ".", ".", "@", "@", "_", "-", " ", "+", "%", "(", "é", "\n", "a@b.c", "1.2.3.4"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 25)))
+        plain = [
+            (m.start(), k, m.end()) for k, p in enumerate(PLAIN_PATTERNS) for m in re.finditer(p, text) if _passes(k, m[0])
+        ]
+        assert personal_data.strict_spans(text) == sorted(plain), text
+
+
+def test_personal_data_in_long_runs_and_between_words():
+    rows = personal_data.labelled_examples()
+    field = personal_data.train([(t, [(a, k, b)] if k >= 0 else []) for t, k, a, b in rows])
+    long = ["7" * 1_000_000, "x" * 1_000_000 + " a@b", "5 " * 20_000, *["12"] * 300]
+    start = time.monotonic()
+    assert [personal_data.strict_spans(t) for t in long] == [[]] * len(long)
+    assert time.monotonic() - start < 5
+    assert len(personal_data.field_spans(field, long)) == len(long)
+    rng = random.Random(5)
+    number = lambda: "".join(rng.choices("0123456789-", k=rng.randint(3, 12)))
+    # Made-up texts of numbers between ordinary words; no span may cover such a word.
+    texts = [" ".join(rng.choice([number(), "word"]) for _ in range(12)) for _ in range(2000)]
+    for text, spans in zip(texts, personal_data.field_spans(field, texts), strict=True):
+        assert not [text[a:b] for a, _, b in spans if "word" in text[a:b]]
