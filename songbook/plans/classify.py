@@ -52,6 +52,12 @@ def train_and_predict(labelled: DataFrame, to_score: DataFrame, model_kind: str)
     return out.select("song_id", "predicted", "label")
 
 
+def _stored(scored: DataFrame, path: str) -> DataFrame:
+    """Write the predictions, so that the report and the caller don't score again."""
+    scored.write.parquet(path)
+    return scored.sparkSession.read.parquet(path)
+
+
 def _report(scored: DataFrame, path: str) -> None:
     """Write held-out accuracy (labelled held-out songs only) as a one-row table."""
     scored.where(F.col("label").isNotNull()).agg(
@@ -71,7 +77,7 @@ def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train = songs.where(~held & F.col("label").isNotNull()).select("song_id", "lyrics", "label")
     test = songs.where(held).select("song_id", "lyrics", "label")
     base = work_path(spark, "genre_classifier")
-    scored = train_and_predict(train, test, "logistic").persist()
+    scored = _stored(train_and_predict(train, test, "logistic"), f"{base}/predictions")
     _report(scored, f"{base}/metrics")
     return scored.select("song_id", F.col("predicted").alias("predicted_genre"))
 
@@ -85,6 +91,6 @@ def language_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train = songs.where(~held & F.col("label").isNotNull()).select("song_id", "lyrics", "label")
     test = songs.where(held | F.col("label").isNull()).select("song_id", "lyrics", "label")
     base = work_path(spark, "language_classifier")
-    scored = train_and_predict(train, test, "naive_bayes").persist()
+    scored = _stored(train_and_predict(train, test, "naive_bayes"), f"{base}/predictions")
     _report(scored.where(held), f"{base}/metrics")
     return scored.select("song_id", F.col("predicted").alias("predicted_language"))

@@ -75,6 +75,30 @@ def lyric_trends_by_release_year(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def artist_vocabulary_richness(spark: SparkSession, data_dir: str, drawn: int = 1000) -> DataFrame:
+    """Different words to expect among ``drawn`` words of each artist, for artists who wrote that many.
+
+    A word used n times is missed by a draw with probability C(words - n, drawn) / C(words, drawn).
+    Words used equally often share that figure, so it is worked out once for them.
+    """
+    songs = latest_songs(song_records(spark, data_dir).select("song_id", "scraped_at", "main_artist", "lyrics"))
+    said = words(F.array_join(sung_lines("lyrics"), "\n"))
+    used = songs.select(unicode_name("main_artist").alias("artist"), F.explode(said).alias("word")).where(F.col("artist").isNotNull())
+    uses = used.groupBy("artist", "word").agg(F.count("word").alias("n")).groupBy("artist", "n").agg(F.count("word").alias("alike"))
+    artists = uses.groupBy("artist").agg(
+        F.sum(F.col("n") * F.col("alike")).alias("words"),
+        F.sum("alike").alias("distinct_words"),
+        F.collect_list(F.struct("n", "alike")).alias("uses"),
+    )
+    kept = artists.where(F.col("words") >= drawn).select("artist", "words", "distinct_words", F.inline("uses"))
+    missed = F.aggregate(
+        F.sequence(F.lit(0), F.lit(drawn - 1)),
+        F.lit(1.0),
+        lambda chance, i: chance * F.greatest(F.col("words") - F.col("n") - i, F.lit(0)) / (F.col("words") - i),
+    )
+    return kept.groupBy("artist", "words", "distinct_words").agg(F.sum(F.col("alike") * (1 - missed)).alias("richness"))
+
+
 def lyric_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten themes of the lyrics, each by its ten likeliest words.
 

@@ -27,7 +27,7 @@ def read_songs_csv(spark: SparkSession, folder: str) -> DataFrame:
     return good
 
 
-def _number(name: str, kind: str, digits: int) -> Column:
+def number_or_null(name: str, kind: str, digits: int) -> Column:
     """A field of 1 to ``digits`` digits as a number; NULL for anything else."""
     field = F.col(name)
     return F.when(field.rlike(rf"\A[0-9]{{1,{digits}}}\z"), field).cast(kind).alias(name)
@@ -44,11 +44,11 @@ def load_dump_catalog_table(spark: SparkSession, folder: str, table: str = "song
         "title",
         "genre",
         "main_artist",
-        _number("release_year", "int", 9),
-        _number("views", "bigint", 18),
+        number_or_null("release_year", "int", 9),
+        number_or_null("views", "bigint", 18),
         "features",
         "lyrics",
-        _number("source_id", "bigint", 18),
+        number_or_null("source_id", "bigint", 18),
         "language",
     )
     return replace_table(songs, table)

@@ -142,7 +142,7 @@ def merge_latest(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     return rows.groupBy("song_id").agg(newest.alias("r")).select("r.*")
 
 
-def _monthly_batches(songs: DataFrame) -> Iterator[DataFrame]:
+def monthly_batches(songs: DataFrame) -> Iterator[DataFrame]:
     """The records that landed in each month, in order; each reads only its own month."""
     months = songs.select(F.trunc("landed_at", "month").alias("start")).distinct().collect()
     for start in sorted(row.start for row in months):
@@ -167,7 +167,7 @@ def latest_song_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     After every batch the stored table holds one row per song, its most recently scraped one.
     """
     table = KeyedTable(spark, work_path(spark, "current_songs"), "song_id", SONG_RECORDS_SCHEMA, MERGE_BUCKETS)
-    for batch in _monthly_batches(song_records(spark, data_dir)):
+    for batch in monthly_batches(song_records(spark, data_dir)):
         upsert_songs(table, batch)
     return table.read()
 
@@ -185,6 +185,6 @@ def merge_history(table: KeyedTable, batch: DataFrame) -> None:
 def song_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every song, when it was valid and what changed, merged month by month of arrival."""
     table = KeyedTable(spark, work_path(spark, "song_history"), "song_id", HISTORY_SCHEMA, MERGE_BUCKETS)
-    for batch in _monthly_batches(song_records(spark, data_dir)):
+    for batch in monthly_batches(song_records(spark, data_dir)):
         merge_history(table, batch)
     return table.read().drop("seen")

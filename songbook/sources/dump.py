@@ -340,13 +340,16 @@ def rejected_records(records_with_tail: DataFrame, min_width: int = 7) -> DataFr
 # ---------------------------------------------------------------------------
 
 
-def parse_csv_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> tuple[DataFrame, DataFrame]:
+def parse_csv_lines(
+    lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, positions: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Read dump lines as multi-line quoted CSV, keeping line breaks exactly.
 
     Input: ``file_name``, ``line_no``, ``line``, ``line_end``.  Returns the
     well-formed records as song columns (empty fields NULL) and the malformed
     ones (file, first line, record text, reason) to set aside.  An unterminated
-    record runs to the end of its file, last line break included.
+    record runs to the end of its file, last line break included.  With
+    ``positions``, songs also carry their ``first_line_no``.
     """
     scanned = scan_lines(
         csv_transitions(lines.select("file_name", "line_no", "line", "line_end")), chunk_lines
@@ -363,6 +366,7 @@ def parse_csv_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(",(%s)" % CSV_FIELD_RE), 1)
     good = computed_once(good, _f=F.transform(fields, _unquote)).select(
         "file_name",
+        *(["first_line_no"] if positions else []),
         *_song_columns(F.col("_f"), empty_as_null=True),
         F.size("_f").cast("int").alias("width"),
     )
