@@ -149,3 +149,13 @@ def drop_words(tokens: Column, stop_words: list[str]) -> Column:
     if not stop_words:
         return tokens
     return F.filter(tokens, lambda w: ~w.isin(*stop_words))
+
+
+def word_counts(ordered: Column) -> Column:
+    """Each word of a sorted array, which is not empty, with its count ``f``: array of structs."""
+    places = F.transform(ordered, lambda word, i: F.when((i == 0) | (word != F.get(ordered, i - 1)), i))
+    starts = F.filter(places, lambda i: i.isNotNull())
+    ends = F.concat(F.slice(starts, 2, F.size(ordered)), F.array(F.size(ordered)))
+    return F.zip_with(
+        starts, ends, lambda start, end: F.struct(F.get(ordered, start).alias("word"), (end - start).cast("long").alias("f"))
+    )

@@ -13,11 +13,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songbook.functions.text import or_empty, words
+from songbook.functions.text import or_empty, word_counts, words
 
 #: Folders of the index.
 GROUPS = 32
 
+#: Words of the texts for each task that sorts postings; more texts make more tasks, not larger ones.
+WORDS_A_TASK = 2_000_000
+
 #: How soon repeats of a word stop counting, and how much long texts are marked down.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
@@ -41,18 +44,17 @@ def write_word_index(texts: DataFrame, key: str, text: str, path: str) -> None:
     ``len``.  Texts without words don't count.
     """
     found = texts.select(key, _words(F.col(text)).alias("words"))
-    postings = (
-        found.select(key, F.size("words").cast("long").alias("len"), F.explode("words").alias("word"))
-        .groupBy(key, "len", "word")
-        .agg(F.count(F.lit(1)).alias("f"))
-        .withColumn("word_group", _group(F.col("word")))
-    )
-    order = ["word_group", "word", key]
-    postings = postings.repartitionByRange(*order).sortWithinPartitions(*order)
-    postings.write.mode("overwrite").partitionBy("word_group").parquet(os.path.join(path, "postings"))
-    lengths = found.select(key, F.size("words").alias("len")).where("len > 0")
+    lengths = found.select(key, F.size("words").cast("long").alias("len")).where("len > 0")
     totals = lengths.agg(F.count(F.lit(1)).alias("n_texts"), F.avg("len").alias("mean_len"), F.max(key).alias("last_key"))
     totals.write.mode("overwrite").parquet(os.path.join(path, "totals"))
+    n_texts, mean_len = texts.sparkSession.read.parquet(os.path.join(path, "totals")).select("n_texts", "mean_len").first()
+    # Words are counted within their text, so no task has to hold the counts of many texts.
+    ordered = found.select(key, F.size("words").cast("long").alias("len"), F.array_sort("words").alias("words")).where("len > 0")
+    postings = ordered.select(key, "len", F.inline(word_counts(F.col("words")))).withColumn("word_group", _group(F.col("word")))
+    order = ["word_group", "word", key]
+    tasks = 1 + int(n_texts * (mean_len or 0)) // WORDS_A_TASK
+    postings = postings.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    postings.write.mode("overwrite").partitionBy("word_group").parquet(os.path.join(path, "postings"))
 
 
 def search(spark: SparkSession, path: str, key: str, query: str, k: int) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from song_rows import read_rows
 
 from songbook.operators.reports import REPORT_SCHEMA, write_report
+from songbook.operators import search as index
 from songbook.operators.search import search, write_word_index
 from songbook.plans import rawdump, search as search_jobs, tables
 from songbook.sources.keyed import KeyedTable
@@ -125,6 +126,17 @@ def test_search_reads_only_its_words(spark, tmp_path):
     assert search(spark, str(tmp_path / "none"), "id", "the", 3).count() == 0
 
 
+def test_more_texts_are_indexed_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(index, "WORDS_A_TASK", 20)
+    texts = spark.createDataFrame([(i, "la la the the the b") for i in range(40)] + [(40, "")], "id long, text string")
+    write_word_index(texts, "id", "text", str(tmp_path))
+    postings = spark.read.parquet(str(tmp_path / "postings"))
+    assert {(r.word, r.f, r.len) for r in postings.collect()} == {("la", 2, 6), ("the", 3, 6), ("b", 1, 6)}
+    assert postings.count() == 120
+    tasks = {f.name.split("-")[1] for f in (tmp_path / "postings").glob("*/part-*")}
+    assert len(tasks) > 8
+
+
 def test_catalog_table_is_replaced(spark, tmp_path):
     (tmp_path / "a.csv").write_text('title,genre,artist,year,views,features,lyrics,id,language\nEcho,pop,Ann,2001,12,{},"la\nla",7,en\n"bad"x,pop\n')
     spark.createDataFrame([(1,)], "n int").createOrReplaceTempView("dump_songs")
