@@ -3,10 +3,15 @@
 Near copies: every song's distinct words are hashed in the JVM; a pandas
 UDF turns each hash array into a MinHash signature with numpy (one
 vectorised pass per song).  Signatures are cut into bands; songs sharing a
-band bucket are candidates, and every candidate pair is verified with its
-exact Jaccard value, so reported pairs are always true pairs.  With
-``BANDS`` bands of ``ROWS`` rows a pair at Jaccard 0.8 becomes a candidate
-with probability 1 - (1 - 0.8**5)**20 > 0.999.
+band bucket are candidates.  With ``BANDS`` bands of ``ROWS`` rows a pair at
+Jaccard 0.8 becomes a candidate with probability 1 - (1 - 0.8**8)**40 > 0.999.
+
+Lyrics share so many everyday words that most songs in a bucket are not alike.
+Each song therefore carries a small bitmap of its words into its buckets.  A
+bit says whether an odd number of words hash to it, so two sets differ in at
+least as many words as bits.  Pairs that differ too much are dropped on the spot
+and never stored.  All others are verified with their exact Jaccard value, so
+reported pairs are always true pairs.
 """
 
 from __future__ import annotations
@@ -18,8 +23,10 @@ from pyspark.sql import functions as F
 
 from songbook.session import ship_by_value
 
-BANDS = 20
-ROWS = 5
+BANDS = 40
+ROWS = 8
+#: Bits of a song's word bitmap, kept in 64-bit numbers.
+BITS = 128
 SEED = 20260101
 
 #: Similarities this close count as equal.
@@ -45,6 +52,12 @@ def _signatures(hashes: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def _bitmaps(hashes: pd.Series) -> pd.Series:
+    """For each array of word hashes, whether an odd number of them falls on each of ``BITS`` bits."""
+    odd = [np.bincount(np.asarray(h, dtype=np.int64) & (BITS - 1), minlength=BITS) & 1 for h in hashes]
+    return pd.Series([np.packbits(bits.astype(bool)).view(np.int64) for bits in odd])
+
+
 ship_by_value(__name__)
 
 
@@ -53,6 +66,11 @@ def minhash(hashes) -> F.Column:
     return F.pandas_udf(_signatures, "array<bigint>")(hashes)
 
 
+def word_bitmap(hashes) -> F.Column:
+    """Bitmap column (array<bigint>) of an array<bigint> column of word hashes."""
+    return F.pandas_udf(_bitmaps, "array<bigint>")(hashes)
+
+
 def band_buckets(signature) -> F.Column:
     """One bucket id per band: a hash of the band index and its rows."""
     return F.transform(
@@ -81,17 +99,29 @@ def near_copy_pairs(word_sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _unequal_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """(first_a, first_b, jaccard) of similar sets among sets that all differ."""
-    signed = sets.select("song_id", minhash(F.transform("words", lambda w: F.xxhash64(w))).alias("sig"))
-    buckets = signed.select("song_id", F.explode(band_buckets(F.col("sig"))).alias("bucket"))
-    candidates = (
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """(first_a, first_b) of sets that share a bucket and whose bitmaps allow that similarity."""
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    signed = sets.select("song_id", F.size("words").alias("n"), minhash(hashes).alias("sig"), word_bitmap(hashes).alias("bits"))
+    bits = [F.get("bits", F.lit(i)).alias(f"bits{i}") for i in range(BITS // 64)]
+    buckets = signed.select("song_id", "n", *bits, F.explode(band_buckets(F.col("sig"))).alias("bucket"))
+    apart = sum(F.bit_count(F.col(f"l.bits{i}").bitwiseXOR(F.col(f"r.bits{i}"))) for i in range(BITS // 64))
+    words = F.col("l.n") + F.col("r.n")
+    # Sets of a and b words that differ in d have Jaccard (a + b - d) / (a + b + d).
+    alike = words - apart >= threshold * (words + apart) - TIE * words
+    # The buckets hold many rows for each song, too many to send to every task.
+    return (
         buckets.alias("l")
-        .join(buckets.alias("r"), "bucket")
-        .where(F.col("l.song_id") < F.col("r.song_id"))
+        .join(buckets.alias("r").hint("merge"), "bucket")
+        .where((F.col("l.song_id") < F.col("r.song_id")) & alike)
         .select(F.col("l.song_id").alias("first_a"), F.col("r.song_id").alias("first_b"))
         .distinct()
     )
+
+
+def _unequal_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """(first_a, first_b, jaccard) of similar sets among sets that all differ."""
+    candidates = candidate_pairs(sets, threshold)
     a = sets.select(F.col("song_id").alias("first_a"), F.col("words").alias("wa"))
     b = sets.select(F.col("song_id").alias("first_b"), F.col("words").alias("wb"))
     inter = F.size(F.array_intersect("wa", "wb"))

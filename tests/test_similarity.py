@@ -6,7 +6,7 @@ import brute
 import pytest
 from song_rows import read_rows
 
-from songbook.operators.similarity import cosine_neighbours, near_copy_pairs
+from songbook.operators.similarity import candidate_pairs, cosine_neighbours, near_copy_pairs
 from songbook.plans import similarity
 
 
@@ -47,3 +47,10 @@ def test_copies_of_one_song_pair_with_each_other_and_its_near_copies(spark):
     assert {(p.song_a, p.song_b): p.jaccard for p in pairs} == dict.fromkeys(exact, 1.0) | dict.fromkeys(
         {(2, 7), (5, 7), (7, 9)}, 0.95
     )
+
+
+def test_everyday_words_alone_make_no_candidates(spark):
+    everyday = [f"the{i}" for i in range(50)]
+    rows = [(i, everyday + [f"own{i}-{k}" for k in range(20)]) for i in range(60)] + [(60, everyday + [f"own7-{k}" for k in range(18)])]
+    sets = spark.createDataFrame(rows, "song_id long, words array<string>")
+    assert [tuple(p) for p in candidate_pairs(sets, 0.8).collect()] == [(7, 60)]
