@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songbook.functions.text import LINE_BREAK_RE, or_empty, strip_unicode, unicode_name, words
+from songbook.functions.text import LINE_BREAK_RE, or_empty, strip_unicode, unicode_name, word_counts, words
 from songbook.operators.topics import (
     TOPIC_WORDS,
     coherence,
@@ -32,6 +32,9 @@ PASSES = 50
 #: Share of the songs that each pass learns from.
 SAMPLE = 0.3
 
+#: Songs whose words one task counts.
+SONGS_A_TASK = 10_000
+
 YEAR_RE = r"\A[0-9]{4}\z"
 
 
@@ -81,10 +84,13 @@ def artist_vocabulary_richness(spark: SparkSession, data_dir: str, drawn: int =
     A word used n times is missed by a draw with probability C(words - n, drawn) / C(words, drawn).
     Words used equally often share that figure, so it is worked out once for them.
     """
-    songs = latest_songs(song_records(spark, data_dir).select("song_id", "scraped_at", "main_artist", "lyrics"))
-    said = words(F.array_join(sung_lines("lyrics"), "\n"))
-    used = songs.select(unicode_name("main_artist").alias("artist"), F.explode(said).alias("word")).where(F.col("artist").isNotNull())
-    uses = used.groupBy("artist", "word").agg(F.count("word").alias("n")).groupBy("artist", "n").agg(F.count("word").alias("alike"))
+    records = song_records(spark, data_dir).select("song_id", "scraped_at", "main_artist", "lyrics")
+    said = F.array_sort(words(F.array_join(sung_lines("lyrics"), "\n")))
+    named = latest_songs(records).select(unicode_name("main_artist").alias("artist"), said.alias("said"))
+    used = named.where(F.col("artist").isNotNull() & (F.size("said") > 0)).select("artist", F.inline(word_counts(F.col("said"))))
+    # More songs make more tasks, so no task has to count the words of more and more songs.
+    used = used.repartition(1 + records.count() // SONGS_A_TASK, "artist", "word")
+    uses = used.groupBy("artist", "word").agg(F.sum("f").alias("n")).groupBy("artist", "n").agg(F.count("word").alias("alike"))
     artists = uses.groupBy("artist").agg(
         F.sum(F.col("n") * F.col("alike")).alias("words"),
         F.sum("alike").alias("distinct_words"),

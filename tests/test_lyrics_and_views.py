@@ -128,3 +128,10 @@ def test_topics(spark, data_dir, rows):
     pairs = [(a.word, b.word) for leading in topics.values() for a, b in combinations(leading, 2)]
     met = [(share(a, b), share(a) * share(b)) for a, b in pairs]
     assert sum(math.log(p / q) / -math.log(p) if 0 < p < 1 else 2 * p - 1 for p, q in met) / len(met) >= 0.25
+
+
+def test_more_songs_are_counted_by_more_tasks(spark, data_dir, rows, monkeypatch):
+    monkeypatch.setattr(lyrics, "SONGS_A_TASK", 5)
+    plan = lyrics.artist_vocabulary_richness(spark, data_dir)._jdf.queryExecution().toString()
+    tasks = re.search(r"hashpartitioning\(artist#\d+, word#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(tasks[1]) == 1 + len(rows) // 5
