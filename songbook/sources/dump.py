@@ -26,6 +26,8 @@ once, however the files are split.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -203,13 +205,18 @@ def closed_lines(scanned: DataFrame) -> DataFrame:
     return scanned.where(~_in_open_tail())
 
 
-def assemble(scanned: DataFrame, text: Column, sep: str) -> DataFrame:
+def assemble(
+    scanned: DataFrame, text: Column, sep: str, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Join the lines of every record in line order.
 
     Pieces of a record inside one chunk are joined where the chunk's lines
     already are; only pieces of records crossing a chunk boundary move again.
     Returns ``file_name``, ``record_no``, ``first_line_no``, ``text`` and
     ``open_at_end`` (the record is a buffer still open at the end of its file).
+
+    The result is lazy, and each use of it scans and joins the lines again.  ``keep``
+    stores a table and returns it as stored; give it when records are used repeatedly.
     """
     crossing = (
         ((F.col("_cs") == 1) & (F.col("record_no") == F.col("_base")))
@@ -229,6 +236,8 @@ def assemble(scanned: DataFrame, text: Column, sep: str) -> DataFrame:
         .withColumn("text", F.array_join(F.transform("_parts", lambda p: p["_t"]), sep))
         .drop("_parts")
     )
+    if keep:
+        pieces = keep(pieces)
     whole = pieces.where(~F.col("_cross")).select(
         "file_name", "record_no", "first_line_no", "text", "open_at_end"
     )
@@ -252,15 +261,20 @@ def assemble(scanned: DataFrame, text: Column, sep: str) -> DataFrame:
 
 
 def quote_balanced_records(
-    lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, with_tail: bool = True
+    lines: DataFrame,
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+    with_tail: bool = True,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Lines joined with LF until their '"' count is even, then stripped.
 
     Includes the buffer left open at the end of a file, flagged
     ``open_at_end``; callers that follow the merger exactly leave it out.
+    ``keep`` is that of ``assemble`` and also stores the lines, which the scan reads twice.
     """
-    scanned = scan_lines(quote_parity_transitions(lines.select("file_name", "line_no", "line")), chunk_lines)
-    records = assemble(scanned if with_tail else closed_lines(scanned), F.col("line"), "\n")
+    marked = quote_parity_transitions(lines.select("file_name", "line_no", "line"))
+    scanned = scan_lines(keep(marked) if keep else marked, chunk_lines)
+    records = assemble(scanned if with_tail else closed_lines(scanned), F.col("line"), "\n", keep)
     records = computed_once(records, record=strip_ascii(F.concat(F.col("text"), F.lit("\n"))))
     return records.select("file_name", "record_no", "first_line_no", "record", "open_at_end")
 
@@ -341,7 +355,10 @@ def rejected_records(records_with_tail: DataFrame, min_width: int = 7) -> DataFr
 
 
 def parse_csv_lines(
-    lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, positions: bool = False
+    lines: DataFrame,
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+    positions: bool = False,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Read dump lines as multi-line quoted CSV, keeping line breaks exactly.
 
@@ -349,20 +366,24 @@ def parse_csv_lines(
     well-formed records as song columns (empty fields NULL) and the malformed
     ones (file, first line, record text, reason) to set aside.  An unterminated
     record runs to the end of its file, last line break included.  With
-    ``positions``, songs also carry their ``first_line_no``.
+    ``positions``, songs also carry their ``first_line_no``.  With ``keep``, as in
+    ``quote_balanced_records``, both results are read from the same stored records.
     """
-    scanned = scan_lines(
-        csv_transitions(lines.select("file_name", "line_no", "line", "line_end")), chunk_lines
-    )
+    marked = csv_transitions(lines.select("file_name", "line_no", "line", "line_end"))
+    scanned = scan_lines(keep(marked) if keep else marked, chunk_lines)
+
+    def joined(scanned: DataFrame) -> DataFrame:
+        return assemble(scanned, F.concat(F.col("line"), F.col("line_end")), "", keep)
 
-    def records_of(scanned: DataFrame) -> DataFrame:
-        records = assemble(scanned, F.concat(F.col("line"), F.col("line_end")), "")
+    def parsed(records: DataFrame) -> DataFrame:
         text = F.regexp_replace(F.col("text"), r"(?:\r\n|\n|\r)\z", "")
         # Blank lines outside quotes are empty records, which CSV skips.
         records = computed_once(records, record=text).where(F.col("record") != "")
         return computed_once(records, _well_formed=F.col("record").rlike(CSV_RECORD_RE))
 
-    good = records_of(closed_lines(scanned)).where("_well_formed")
+    every = joined(scanned)
+    closed = every.where(~F.col("open_at_end")) if keep else joined(closed_lines(scanned))
+    good = parsed(closed).where("_well_formed")
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(",(%s)" % CSV_FIELD_RE), 1)
     good = computed_once(good, _f=F.transform(fields, _unquote)).select(
         "file_name",
@@ -370,7 +391,7 @@ def parse_csv_lines(
         *_song_columns(F.col("_f"), empty_as_null=True),
         F.size("_f").cast("int").alias("width"),
     )
-    bad = records_of(scanned).where(F.col("open_at_end") | ~F.col("_well_formed")).select(
+    bad = parsed(every).where(F.col("open_at_end") | ~F.col("_well_formed")).select(
         "file_name",
         "first_line_no",
         F.when(F.col("open_at_end"), F.col("text")).otherwise(F.col("record")).alias("record"),

@@ -141,7 +141,8 @@ def read_dump_lines(spark: SparkSession, paths: str | list[str], base_path: str
     starts_file = F.col("local_off") == 0
     rec_off = F.col("base_off") + F.col("local_off") + F.when(starts_file, 0).otherwise(F.col("mark"))
     marked = starts_file & (F.col("mark") > 0)
-    rec = local.join(_bases(scanned), ["file_name", "part", "block"]).select(
+    # One small row for each file split, so the text itself stays where it was read.
+    rec = local.join(F.broadcast(_bases(scanned)), ["file_name", "part", "block"]).select(
         "file_name",
         F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), "value")).otherwise(F.col("value")).alias("value"),
         "ends_cr",

@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songbook.session import path_exists
+from songbook.session import path_exists, stored
 from songbook.sources import dump as D
 from songbook.sources.rawfiles import read_dump_lines
 from songbook.streaming.songs import BATCH_COLUMN, run
@@ -30,7 +30,7 @@ def parse_files(
 ):
     """(songs, rejected) of whole dump files."""
     lines = read_dump_lines(spark, paths, base_path)
-    records = D.quote_balanced_records(lines, chunk_lines)
+    records = D.quote_balanced_records(lines, chunk_lines, keep=lambda table: stored(table, "dump_batch"))
     songs = D.records_to_songs(records.where(~F.col("open_at_end")))
     return songs, D.rejected_records(records)
 
@@ -41,12 +41,13 @@ def ingest_dump_files(
     target: str,
     quarantine: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 64,
     once: bool = True,
     in_parts: bool = False,
 ):
     """Start the file ingest; with ``once`` process the files present and stop.
 
+    The files of a batch are parsed side by side, so many small dumps keep a cluster busy.
     ``in_parts`` says that the folder holds dumps as ``write_dump_parts`` stores them.
     """
     listing = (

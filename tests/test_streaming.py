@@ -183,3 +183,15 @@ def test_jobs_resume_in_their_own_folder(spark, staged, tmp_path, job, expected)
         result = _bag(job(spark, str(tmp_path), base))
     assert result == Counter(map(tuple, expected(rows)))
     assert len(os.listdir(f"{base}/inbox")) >= 3
+
+
+def test_dump_files_that_wait_together_are_one_batch(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for i in range(5):
+        (inbox / f"{i}.csv").write_text(f"Song {i},pop,Ann,2001,5,{{}},la,{i},en\n")
+    base = str(tmp_path)
+    dumpfiles.ingest_dump_files(spark, str(inbox), f"{base}/songs", f"{base}/rejected", f"{base}/ckpt")
+    assert [p.name for p in (tmp_path / "songs").glob(f"{S.BATCH_COLUMN}=*")] == [f"{S.BATCH_COLUMN}=0"]
+    songs = dumpfiles.ingested(spark, f"{base}/songs", "x string")
+    assert sorted(r.title for r in songs.collect()) == [f"Song {i}" for i in range(5)]
