@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songbook.session import work_path
+from songbook.session import stored, work_path
 from songbook.sources import dump as D
 from songbook.sources.rawfiles import read_dump_lines as scan_lines
 from songbook.sources.tables import replace_table
@@ -22,7 +22,7 @@ def read_songs_csv(spark: SparkSession, folder: str) -> DataFrame:
     The malformed records (file, first line, text, reason) are written to
     their own table beside the result.
     """
-    good, bad = D.parse_csv_lines(scan_lines(spark, folder))
+    good, bad = D.parse_csv_lines(scan_lines(spark, folder), keep=lambda table: stored(table, "csv_dump"))
     bad.write.parquet(work_path(spark, "malformed_csv_records"))
     return good
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from songbook.plans.rawdump import read_songs_csv
 from songbook.sources.rawfiles import read_dump_lines, write_dump_parts
 from songbook.streaming import dumpfiles
 
@@ -84,3 +85,10 @@ def test_dumps_in_parts_arrive_once(spark, tmp_path):
         dumpfiles.ingest_dump_files(*args, in_parts=True)
     songs = dumpfiles.ingested(spark, f"{base}/songs", "x string").select("title", "lyrics").collect()
     assert Counter(map(tuple, songs)) == Counter((f"{n} {i}", f'la\nla "{i}"') for n in ("a.csv", "b.csv") for i in range(20))
+
+
+def test_csv_files_are_parsed_once_for_songs_and_malformed_records(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Echo,pop,Ann,2001,12,{},"la\nla",7,en\n"bad"x,pop\n"open,pop\n')
+    songs = read_songs_csv(spark, str(tmp_path))
+    assert [(r.title, r.lyrics) for r in songs.collect()] == [("Echo", "la\nla")]
+    assert all(name.endswith(".parquet") for name in songs.inputFiles())
