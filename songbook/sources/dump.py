@@ -381,8 +381,11 @@ def parse_csv_lines(
         records = computed_once(records, record=text).where(F.col("record") != "")
         return computed_once(records, _well_formed=F.col("record").rlike(CSV_RECORD_RE))
 
-    every = joined(scanned)
-    closed = every.where(~F.col("open_at_end")) if keep else joined(closed_lines(scanned))
+    if keep:
+        every = joined(scanned)
+        closed = every.where(~F.col("open_at_end"))
+    else:
+        closed, every = joined(closed_lines(scanned)), joined(scanned)
     good = parsed(closed).where("_well_formed")
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(",(%s)" % CSV_FIELD_RE), 1)
     good = computed_once(good, _f=F.transform(fields, _unquote)).select(
