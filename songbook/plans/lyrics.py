@@ -5,7 +5,6 @@ Each song is represented by its latest scraped version.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +12,10 @@ from songbook.functions.text import LINE_BREAK_RE, or_empty, strip_unicode, unic
 from songbook.operators.topics import (
     TOPIC_WORDS,
     coherence,
-    count_vectors,
     leading_words,
     learn_topics,
+    pair_counts,
+    topic_shares,
     topic_vocabulary,
 )
 from songbook.plans.classify import latest_songs
@@ -28,9 +28,7 @@ LEADING_WORDS = 10
 VOCABULARY = 2000
 COMMON = 0.3
 RARE = 5
-PASSES = 50
-#: Share of the songs that each pass learns from.
-SAMPLE = 0.3
+PASSES = 100
 
 #: Songs whose words one task counts.
 SONGS_A_TASK = 10_000
@@ -123,16 +121,10 @@ def lyric_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         vocabulary = topic_vocabulary(texts, "words", VOCABULARY, 1.0, 1)
     if not vocabulary:
         return spark.createDataFrame([], TOPIC_WORDS)
-    # Every pass reads the counts again, so they are stored and not worked out each time.
-    count_vectors(texts, "words", vocabulary).select("song_id", "counts").write.parquet(f"{base}/counts")
-    counted = spark.read.parquet(f"{base}/counts")
-    model = learn_topics(counted, TOPICS, PASSES, SAMPLE)
-    shares = vector_to_array("topicDistribution").alias("shares")
-    model.transform(counted).select("song_id", shares).write.parquet(f"{base}/song_topics")
+    model = learn_topics(pair_counts(texts, "words", vocabulary), TOPICS, PASSES)
+    topic_shares(texts, "song_id", "words", vocabulary, model).write.parquet(f"{base}/song_topics")
     leading = leading_words(model, vocabulary, LEADING_WORDS)
-    leading.write.parquet(f"{base}/topics")
-    named: list[list[str]] = [[] for _ in range(TOPICS)]
-    for row in leading.orderBy("topic", "rank").collect():
-        named[row["topic"]].append(row["word"])
+    spark.createDataFrame(leading, TOPIC_WORDS).write.parquet(f"{base}/topics")
+    named = [[word for topic, _, word, _ in leading if topic == t] for t in range(TOPICS)]
     coherence(texts, "words", named).write.parquet(f"{base}/coherence")
     return spark.read.schema(TOPIC_WORDS).parquet(f"{base}/topics")

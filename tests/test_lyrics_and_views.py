@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 import brute
 import duckdb
 import pytest
 from song_rows import read_rows
 
+from songbook.operators import topics
 from songbook.plans import export, lyrics, views
 from songbook.plans.rawdump import read_songs_csv
 
@@ -130,6 +131,32 @@ def test_topics(spark, data_dir, rows):
     assert sum(math.log(p / q) / -math.log(p) if 0 < p < 1 else 2 * p - 1 for p, q in met) / len(met) >= 0.25
 
 
+def test_topics_come_from_one_count_of_all_word_pairs(spark):
+    """Made-up texts about two things; every text counts, and the learner needs the texts no more."""
+    said = [["sun", "sea", "sand", "sea"], ["sun", "sand"], ["snow", "ice"], ["ice", "snow", "frost"], ["sun"], ["other"], []]
+    texts = spark.createDataFrame(list(enumerate(said * 40)), "id long, words array<string>").repartition(5)
+    vocabulary = ["sun", "sea", "sand", "snow", "ice", "frost"]
+    expected = [[0.0] * 6 for _ in vocabulary]
+    for text in said * 40:
+        known = [vocabulary.index(w) for w in text if w in vocabulary]
+        for a, b in permutations(known, 2):
+            expected[a][b] += (a != b) / (len(known) - 1)
+    met = topics.pair_counts(texts, "words", vocabulary)
+    assert met.tolist() == [pytest.approx(row, rel=1e-5) for row in expected]
+    model = topics.learn_topics(met, 2, 50)
+    leading = [[word for t, _, word, _ in topics.leading_words(model, vocabulary, 3) if t == topic] for topic in (0, 1)]
+    assert sorted(map(sorted, leading)) == [["frost", "ice", "snow"], ["sand", "sea", "sun"]]
+    warm = 0 if "sun" in leading[0] else 1
+    for row in topics.topic_shares(texts, "id", "words", vocabulary, model).collect():
+        text = said[row.id % len(said)]
+        assert sum(row.shares) == pytest.approx(1 if set(text) & set(vocabulary) else 0)
+        assert not sum(row.shares) or (row.shares[warm] > 0.9) == ("sun" in text)
+    pairs = [(a, b) for words in leading for a, b in combinations(words, 2)]
+    share = lambda *words: sum(set(words) <= set(text) for text in said) / len(said)
+    gain = [math.log(share(a, b) / share(a) / share(b)) / -math.log(share(a, b)) for a, b in pairs]
+    assert topics.coherence(texts, "words", leading).first().coherence == pytest.approx(sum(gain) / len(gain))
+
+
 def test_more_songs_are_counted_by_more_tasks(spark, data_dir, rows, monkeypatch):
     monkeypatch.setattr(lyrics, "SONGS_A_TASK", 5)
     plan = lyrics.artist_vocabulary_richness(spark, data_dir)._jdf.queryExecution().toString()
