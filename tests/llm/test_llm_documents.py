@@ -182,6 +182,16 @@ def test_a_licence_line_in_many_surroundings(spark, monkeypatch):
         assert any(r.n_spans for r in out)
 
 
+def test_only_texts_with_repeats_move(spark):
+    texts = spark.range(3000).selectExpr("if(id = 7, null, id) AS doc_id", "concat('text ', id) AS text", "id * id AS text_hash")
+    listed = texts.where("text_hash % 50 = 49").selectExpr("doc_id AS id", "text_hash AS hash")
+    needed, others = (set(part.toPandas()["text_hash"]) for part in repeats._needed(texts, listed))
+    expected = {i * i for i in range(3000) if i * i % 50 == 49}
+    assert needed >= expected and len(needed) <= len(expected) + 5
+    assert not needed & others and len(needed) + len(others) == 3000
+    assert 49 in needed
+
+
 def test_suffix_order():
     data = bytes(random.Random(2).choices(b"ab", k=3000)) + b"ab" * 300
     at = np.arange(len(data) - 50)
