@@ -8,10 +8,12 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from songbook.llm import decontaminate, lines, near_copies, packing, personal_data, quality, repeats, scoring
@@ -200,6 +202,21 @@ def test_suffix_order():
     assert cut == sorted(cut)
 
 
+def test_a_passage_in_many_surroundings_is_sorted_in_little_memory():
+    """Made-up parts around one passage, sorted together."""
+    rng = random.Random(13)
+    passage = _prose(rng, 150)
+    parts = [f"{_prose(rng, 40)} {passage} {_prose(rng, 40)}".encode() for _ in range(400)]
+    columns = [1] * 400, [1] * 400, range(400), [0] * 400, parts
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["filed", "piece", "region", "begin", "part"])
+    tracemalloc.start()
+    (found,) = repeats.sort_parts(400)(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(found["region"].to_pylist()) == set(range(400))
+    assert peak < 100 * sum(map(len, parts))
+
+
 def test_packing_holds_every_token_once(spark, docs, texts, empty):
     from tokenizers import Tokenizer
 
