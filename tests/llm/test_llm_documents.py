@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import os
@@ -278,6 +279,72 @@ def test_byte_probabilities_sum_to_one():
     assert np.allclose((10.0 ** model.cost[1:].astype(float)).sum(1), 1, atol=1e-4)
 
 
+def _tree_probability(texts, text):
+    """Log10 probability of a training text, from trees of all contexts of 2 to 6 bytes."""
+    pairs: dict[tuple, list[int]] = {}
+
+    def path(data, i, bit):
+        return [(data[i - d : i], bit, data[i] >> (8 - bit)) for d in range(2, 7)]
+
+    for data in texts:
+        for i in range(6, len(data)):
+            for bit in range(8):
+                for node in path(data, i, bit):
+                    pairs.setdefault(node, [0, 0])[data[i] >> (7 - bit) & 1] += 1
+    deeper: dict[tuple, set] = {}
+    for context, bit, prefix in pairs:
+        if len(context) > 2:
+            deeper.setdefault((context[1:], bit, prefix), set()).add((context, bit, prefix))
+
+    def alone(node):
+        a, b = pairs[node]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @functools.cache
+    def split(node):
+        return sum(whole(x) for x in deeper[node])
+
+    @functools.cache
+    def whole(node):
+        return alone(node) if len(node[0]) == 6 else np.logaddexp(alone(node), split(node)) - math.log(2)
+
+    total = 0.0
+    for i in range(6, len(text)):
+        for bit in range(8):
+            chance, share, side = 0.0, 1.0, text[i] >> (7 - bit) & 1
+            for node in path(text, i, bit):
+                weight = 1.0 if len(node[0]) == 6 else math.exp(alone(node) - math.log(2) - whole(node))
+                chance += share * weight * (pairs[node][side] + 0.5) / (sum(pairs[node]) + 1)
+                share *= 1 - weight
+            total += math.log10(chance)
+    return total
+
+
+@pytest.mark.parametrize("in_memory", [0, 40, 1 << 22])
+def test_every_context_counts_however_rare(spark, in_memory):
+    rng = random.Random(14)
+    rows = [(i, _prose(rng, 25)) for i in range(12)] + [(12, "Only here: zyx, zyx."), (13, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    padded = {i: bytes(6) + t.translate(LOWER).encode() + bytes(1) for i, t in rows if zlib.crc32(str(i).encode()) % 5 != 1}
+    found = {r.doc_id: r.score for r in scoring.score_documents(frame, grams_in_memory=in_memory).collect()}
+    assert len(found) == len(rows) and all(score < 0 for score in found.values())
+    for i, text in padded.items():
+        assert math.isclose(found[i], _tree_probability(padded.values(), text), rel_tol=1e-5)
+
+
+def test_bytes_after_any_context_sum_to_one():
+    """After contexts that the training text has in full, in part and not at all."""
+    grams = scoring._grams([b"banana bandana", b"bananas and bands"])[0]
+    contexts = [*np.unique(grams >> 8), *(int.from_bytes(x[::-1]) for x in (b"xxxxan", b"qbanan", b"qqqqqn", b"qqqqqq"))]
+    keys = np.array([c << 8 | b for c in sorted(contexts) for b in range(256)], np.int64)
+    n = np.array([np.sum(grams == k) for k in keys])
+    last, byte = grams >> 48, grams & 255
+    depth = np.repeat([0, 1], len(grams))
+    pairs, count = np.unique(np.stack((depth, np.concatenate((0 * last, last)), np.tile(byte, 2))), axis=1, return_counts=True)
+    cost = scoring.gram_costs(keys, n, scoring.build_model(*pairs, count).shares())
+    assert np.allclose((10**cost).reshape(-1, 256).sum(1), 1, atol=1e-6)
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(11)
     items = [(i, _prose(rng, 40)) for i in range(60)]
